@@ -77,7 +77,12 @@ def load_last_write_wins(target: DataFrame, batch: DataFrame, keys: Sequence[str
     """A repeated key is replaced: the batch's last row per key, else the stored row."""
     values = [c for c in target.columns if c not in keys]
     latest = last_per_key(batch, list(keys), order, values)
-    kept = target.join(latest.select(*keys), list(keys), "left_anti")
+    batch_keys = latest.select(*[F.col(k).alias("_k_" + k) for k in keys])
+    same = None
+    for k in keys:
+        c = target[k].eqNullSafe(batch_keys["_k_" + k])
+        same = c if same is None else same & c
+    kept = target.join(batch_keys, same, "left_anti")
     return kept.unionByName(latest.select(*target.columns))
 
 

@@ -32,12 +32,14 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_csv_gzip(df: DataFrame, path: str) -> None:
     """Gzipped CSV with a header (many part files)."""
     (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("compression", "gzip").csv(path))
 
 

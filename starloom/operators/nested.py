@@ -17,6 +17,16 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def _json_text(v: Column) -> Column:
+    """Compact JSON text of a variant value.
+
+    A number written with a decimal point but no fraction (``1.0``) is held as a
+    scale-0 decimal; its text keeps the ``.0`` so it reads back as a float.
+    """
+    whole_decimal = F.schema_of_variant(v).rlike(r"^DECIMAL\(\d+,0\)$")
+    return F.when(whole_decimal, F.concat(F.to_json(v), F.lit(".0"))).otherwise(F.to_json(v))
+
+
 def _levels(df: DataFrame, id_col: str, json_col: str, max_depth: int | None) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(level, rows)`` with ``id, path, key, value`` for each object level."""
     spark = df.sparkSession
@@ -47,7 +57,7 @@ def flatten_leaves(df: DataFrame, id_col: str, json_col: str, max_depth: int | N
     for _, step in _levels(df, id_col, json_col, max_depth):
         parts.append(step.where(~_is_object(F.col("_v")))
                      .select(F.col("_id").alias(id_col), F.col("_path").alias("path"),
-                             F.size("_path").alias("depth"), F.to_json(F.col("_v")).alias("value")))
+                             F.size("_path").alias("depth"), _json_text(F.col("_v")).alias("value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

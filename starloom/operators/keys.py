@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import checkpoint_dir
+
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -16,17 +18,22 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str, start:
 
     Rows are range-partitioned on the ordering and sorted within each partition;
     each row's position inside its partition comes from
-    ``monotonically_increasing_id``. A per-partition count (one row per partition,
-    so its size is bounded by ``partitions``) gives each partition its offset,
-    which is broadcast back. No step gathers the data into one task.
+    ``monotonically_increasing_id``. The tagged rows are checkpointed to the
+    shared checkpoint folder, so the partition counts and the positions come from
+    one materialisation (range bounds are sampled, and a recomputation could
+    draw others). A per-partition count (one row per partition, so its size is
+    bounded by ``partitions``) gives each partition its offset, which is
+    broadcast back. No step gathers the data into one task.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     tagged = (ranged.withColumn("_seq_part", F.spark_partition_id())
               .withColumn("_seq_pos", F.monotonically_increasing_id()
-                          - F.spark_partition_id().cast("bigint") * F.lit(_PARTITION_SHIFT)))
+                          - F.spark_partition_id().cast("bigint") * F.lit(_PARTITION_SHIFT))
+              .checkpoint(eager=True))
     counts = tagged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_n"))
     offsets = counts.select(
         "_seq_part",

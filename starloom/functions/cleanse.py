@@ -15,9 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_blanks(c: Column | str) -> Column:
     """Empty or whitespace-only text becomes null; trailing white space is removed."""
-    c = _col(c)
-    return F.when(c.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(c, r"\s+$", ""))
+    return F.nullif(F.regexp_replace(_col(c), r"\s+$", ""), F.lit(""))
 
 
 def repair_text(c: Column | str) -> Column:
@@ -25,22 +23,24 @@ def repair_text(c: Column | str) -> Column:
     return F.make_valid_utf8(_col(c))
 
 
-def _is_continuation(b: Column, pos: Column) -> Column:
-    h = F.hex(F.substring(b, pos, 1))
-    return (h >= F.lit("80")) & (h <= F.lit("BF"))
-
-
 def fit_to_bytes(c: Column | str, width: int = DEFAULT_TEXT_WIDTH) -> Column:
-    """Cut text to at most ``width`` UTF-8 bytes without splitting a character."""
+    """Cut text to at most ``width`` UTF-8 bytes without splitting a character.
+
+    When the byte after the cut continues a character (``10xxxxxx``), the cut
+    moves back to that character's first byte, at most three bytes back.
+    """
     c = _col(c)
     b = F.encode(c, "UTF-8")
-    w = F.lit(width)
-    cut = (F.when(~_is_continuation(b, w + 1), w)
-           .when(~_is_continuation(b, w), w - 1)
-           .when(~_is_continuation(b, w - 1), w - 2)
-           .otherwise(w - 3))
-    return F.when(F.octet_length(c) <= w, c).otherwise(
-        F.decode(F.substring(b, F.lit(1), cut), "UTF-8"))
+    lo, hi = F.lit(bytearray(b"\x80")), F.lit(bytearray(b"\xbf"))
+
+    def cont(pos: int) -> Column:
+        byte = F.substring(b, pos, 1)
+        return (byte >= lo) & (byte <= hi)
+
+    back = (F.when(~cont(width + 1), F.lit(0)).when(~cont(width), F.lit(1))
+            .when(~cont(width - 1), F.lit(2)).otherwise(F.lit(3)))
+    return F.when(F.octet_length(c) <= F.lit(width), c).otherwise(
+        F.substring(b, F.lit(1), F.lit(width) - back).cast("string"))
 
 
 def cleanse_text(c: Column | str, width: int = DEFAULT_TEXT_WIDTH) -> Column:
@@ -62,3 +62,16 @@ def to_json_text(c: Column | str) -> Column:
     """An array as compact JSON text like ``["G","U"]``; null stays null."""
     c = _col(c)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.to_json(c))
+
+
+def cleanse_frame(df, columns):
+    """Select ``columns`` — ``(name, expression, width)`` triples, ``width`` None for
+    non-text — cleansing the text ones in two projections.
+
+    The first projection repairs and blank-cleans each text value, the second fits
+    it to its byte width. Keeping them apart lets Spark evaluate each regular
+    expression once per value and keeps generated code small for wide tables.
+    """
+    first = [(clean_blanks(repair_text(e)) if w else e).alias(n) for n, e, w in columns]
+    staged = df.select(*first)
+    return staged.select(*[(fit_to_bytes(F.col(n), w) if w else F.col(n)).alias(n) for n, _, w in columns])

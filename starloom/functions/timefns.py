@@ -35,7 +35,7 @@ def epoch_seconds(ms: Column | str) -> Column:
 def parse_dates(text: Column | str, formats: Iterable[str] = ("yyyy-MM-dd",)) -> Column:
     """Date text to DATE, trying each format in turn; unparseable text gives null."""
     text = _col(text)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:

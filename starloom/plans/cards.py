@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import cleanse_text, date_text, hash_key, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
+from starloom.functions import cleanse_frame, date_text, hash_key, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
 from starloom.operators.nested import zip_explode
 
 # Currency of each known price store; any other store has no currency.
@@ -140,7 +140,7 @@ def stage_cards(catalogue: DataFrame) -> DataFrame:
     their declared byte widths.
     """
     list_cols = {f.name for f in catalogue.schema.fields if f.dataType.typeName() == "array"}
-    exprs = {}
+    columns = []
     for name, typ in STAGED_CARD_COLUMNS:
         if name.endswith("_legal"):
             src = F.col("legalities." + name[: -len("_legal")])
@@ -148,21 +148,23 @@ def stage_cards(catalogue: DataFrame) -> DataFrame:
             src = to_json_text(name)
         else:
             src = F.col(name)
+        width = None
         if typ == "string":
-            exprs[name] = cleanse_text(src, TEXT_WIDTHS.get(name, 256))
+            expr, width = src, TEXT_WIDTHS.get(name, 256)
         elif name == "released_at":
-            exprs[name] = F.to_date(src, "yyyy-MM-dd")
+            expr = F.to_date(src, "yyyy-MM-dd")
         elif name == "cmc":
-            exprs[name] = to_int_rounded(src)
+            expr = to_int_rounded(src)
         elif name == "content_warning":
-            exprs[name] = F.when(src, F.lit(1)).when(~src, F.lit(0)).cast("int")
+            expr = F.when(src, F.lit(1)).when(~src, F.lit(0)).cast("int")
         elif name in ("life_modifier", "hand_modifier"):
-            exprs[name] = signed_int(src)
+            expr = signed_int(src)
         elif typ == "int":
-            exprs[name] = src.try_cast("int")
+            expr = src.try_cast("int")
         else:
-            exprs[name] = src.cast(typ)
-    return catalogue.select(*[exprs[n].alias(n) for n, _ in STAGED_CARD_COLUMNS])
+            expr = src.cast(typ)
+        columns.append((name, expr, width))
+    return cleanse_frame(catalogue, columns)
 
 
 # ----------------------------------------------------------------------------- dimensions

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import (
-    calendar_parts, cleanse_text, epoch_millis, epoch_seconds, hash_key, is_weekday,
+    calendar_parts, cleanse_frame, epoch_millis, epoch_seconds, hash_key, is_weekday,
     timestamp_text, weekday_monday0, weekday_sunday0,
 )
 from starloom.operators.joins import join_case_insensitive, join_rounded, lookup_first_match
@@ -238,13 +238,10 @@ STAGED_EVENT_NAMES = {
 def stage_play_log(play_log: DataFrame) -> DataFrame:
     """Typed, cleansed events: snake-case names, text cleansed, ``user_id`` as BIGINT."""
     string_cols = {f.name for f in play_log.schema.fields if f.dataType.simpleString() == "string"}
-    cols = []
-    for src, dst in STAGED_EVENT_NAMES.items():
-        c = cleanse_text(src) if src in string_cols else F.col(src)
-        cols.append(c.alias(dst))
-    cols.append(F.regexp_extract(F.col("userId"), r"^\s*(\d+)", 1).try_cast("bigint").alias("user_id"))
-    cols.append(cleanse_text("source_file").alias("source_file"))
-    return play_log.select(*cols)
+    cols = [(dst, F.col(src), 256 if src in string_cols else None) for src, dst in STAGED_EVENT_NAMES.items()]
+    cols.append(("user_id", F.regexp_extract(F.col("userId"), r"^\s*(\d+)", 1).try_cast("bigint"), None))
+    cols.append(("source_file", F.col("source_file"), 256))
+    return cleanse_frame(play_log, cols)
 
 
 def stage_song_catalogue(catalogue: DataFrame) -> DataFrame:
@@ -252,7 +249,7 @@ def stage_song_catalogue(catalogue: DataFrame) -> DataFrame:
     names = ["song_id", "num_songs", "title", "artist_id", "artist_name", "artist_location",
              "artist_latitude", "artist_longitude", "duration", "year"]
     string_cols = {f.name for f in catalogue.schema.fields if f.dataType.simpleString() == "string"}
-    return catalogue.select(*[(cleanse_text(n) if n in string_cols else F.col(n)).alias(n) for n in names])
+    return cleanse_frame(catalogue, [(n, F.col(n), 256 if n in string_cols else None) for n in names])
 
 
 # ----------------------------------------------------------------------------- star variants

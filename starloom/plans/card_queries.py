@@ -116,3 +116,10 @@ def price_cube(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_columns(_t(spark, base_dir, "card_catalogue"))
+
+
+def card_price_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Linear-trend price forecasts per card series, ``horizon_days`` past each series' last date."""
+    from starloom.plans.forecast import forecast_prices
+
+    return forecast_prices(all_prices_fact(spark, base_dir), horizon_days)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Width, in UTF-8 bytes, of a text column whose width is not declared.
 DEFAULT_TEXT_WIDTH = 256
 
+# White space removed from the end of staged text: space, tab, newline, carriage
+# return, form feed and vertical tab.
+TRAILING_WHITESPACE = " \t\n\r\f\u000b"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -15,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_blanks(c: Column | str) -> Column:
     """Empty or whitespace-only text becomes null; trailing white space is removed."""
-    return F.nullif(F.regexp_replace(_col(c), r"\s+$", ""), F.lit(""))
+    return F.nullif(F.rtrim(_col(c), F.lit(TRAILING_WHITESPACE)), F.lit(""))
 
 
 def repair_text(c: Column | str) -> Column:
@@ -64,6 +68,19 @@ def to_json_text(c: Column | str) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.to_json(c))
 
 
+def spread_for_cpu(df):
+    """Round-robin rows over the cluster's cores when the input has fewer partitions.
+
+    Text cleansing is CPU-bound per row; a small or unsplittable input would
+    otherwise run on a few tasks. Inputs already split into at least as many
+    partitions as there are cores pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cleanse_frame(df, columns):
     """Select ``columns`` — ``(name, expression, width)`` triples, ``width`` None for
     non-text — cleansing the text ones in two projections.
@@ -73,5 +90,5 @@ def cleanse_frame(df, columns):
     expression once per value and keeps generated code small for wide tables.
     """
     first = [(clean_blanks(repair_text(e)) if w else e).alias(n) for n, e, w in columns]
-    staged = df.select(*first)
+    staged = spread_for_cpu(df).select(*first)
     return staged.select(*[(fit_to_bytes(F.col(n), w) if w else F.col(n)).alias(n) for n, _, w in columns])

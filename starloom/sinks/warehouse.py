@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import checkpoint_dir, join_path
+from starloom.session import checkpoint_dir, join_path, path_exists
 
 
 class TableMissingError(RuntimeError):
@@ -65,12 +65,32 @@ class Warehouse:
     def create_table(self, namespace: str, table: str, schema: StructType | str,
                      partition_by: Sequence[str] = (), bucket_by: Sequence[str] = (),
                      sort_by: Sequence[str] = (), buckets: int = 0) -> None:
-        """Create an empty typed table, replacing any table of that name."""
+        """Create an empty typed table, replacing any table of that name.
+
+        The table is declared in the catalogue (no Spark job); only when its folder
+        already holds files is an empty overwrite written to clear them.
+        """
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
-        empty = self.spark.createDataFrame([], schema)
-        self.replace(namespace, table, empty, partition_by=partition_by, bucket_by=bucket_by,
-                     sort_by=sort_by, buckets=buckets)
+        self.create_namespace(namespace)
+        name = self.name(namespace, table)
+        path = self.path(namespace, table)
+        if path_exists(self.spark, path):
+            self.replace(namespace, table, self.spark.createDataFrame([], schema), partition_by=partition_by,
+                         bucket_by=bucket_by, sort_by=sort_by, buckets=buckets)
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        ddl = f"CREATE TABLE {name} ({cols}) USING parquet"
+        if partition_by:
+            ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+        if bucket_by:
+            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            ddl += " CLUSTERED BY (" + ", ".join(f"`{c}`" for c in bucket_by) + ")"
+            if sort_by:
+                ddl += " SORTED BY (" + ", ".join(f"`{c}`" for c in sort_by) + ")"
+            ddl += f" INTO {n} BUCKETS"
+        self.spark.sql(ddl + f" LOCATION '{path}'")
 
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(f"{self.db(namespace)}.{table}")

@@ -125,7 +125,10 @@ def build_star_first_seen(wh: Warehouse, catalogue: DataFrame, play_log: DataFra
                           "song_id", "artist_id", F.col("sessionId").alias("session_id"),
                           F.col("itemInSession").alias("item_in_session"), "location",
                           F.col("userAgent").alias("user_agent"))
-    fact = sequence_key(fact, ["start_time", "session_id", "item_in_session"], "songplay_id")
+    # Ties on the stated order (repeated lines) are broken on the other columns,
+    # so numbering never depends on partitioning.
+    fact = sequence_key(fact, ["start_time", "session_id", "item_in_session", "user_id", "level", "song_id",
+                               "artist_id", "location", "user_agent"], "songplay_id")
     wh.replace(NS, "songplays", fact.select(*[c.split()[0] for c in SONGPLAYS_SCHEMA.split(", ")]))
     return wh.read(NS, "songplays")
 
@@ -180,7 +183,8 @@ def build_lake(spark: SparkSession, catalogue: DataFrame, play_log: DataFrame, o
     time = m.time_rows(plays.select(m.epoch_seconds("ts").alias("start_time")), "workday")
     write_partitioned(time, join_path(out, "time"), ["year", "month"])
     fact = sequence_key(m.lake_matched_plays(catalogue, play_log),
-                        ["start_time", "session_id", "item_in_session", "song_id"], "songplay_id")
+                        ["start_time", "session_id", "item_in_session", "song_id", "user_id", "level",
+                         "artist_id", "location", "user_agent"], "songplay_id")
     fact = fact.select("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                        "location", "user_agent", F.year("start_time").cast("int").alias("year"),
                        F.month("start_time").cast("int").alias("month"))

@@ -15,6 +15,8 @@ fact AS (
          p.userAgent AS user_agent
   FROM play_log p LEFT JOIN lk2 l ON p.song = l.title AND p.artist = l.name AND p.length = l.duration
   WHERE p.page = 'NextSong')
-SELECT row_number() OVER (ORDER BY start_time, session_id, item_in_session) AS songplay_id,
+SELECT row_number() OVER (ORDER BY start_time, session_id, item_in_session, user_id NULLS FIRST,
+                                  level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST,
+                                  location NULLS FIRST, user_agent NULLS FIRST) AS songplay_id,
        start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
 FROM fact

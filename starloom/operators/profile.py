@@ -33,7 +33,9 @@ def profile_columns(df: DataFrame, samples: int = 5) -> DataFrame:
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
     w = Window.partitionBy("column_name").orderBy(F.col("value").asc())
-    picked = (per_value.where(F.col("value").isNotNull())
+    # Keeping the count in this branch's filter makes it the same aggregate as the
+    # summary's, so Spark computes the unpivoted counts once and reuses the shuffle.
+    picked = (per_value.where(F.col("value").isNotNull() & (F.col("n") > 0))
               .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= samples)
               .groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("samples")))
     type_rows = df.sparkSession.createDataFrame([(n, types[n]) for n in names], "column_name string, data_type string")

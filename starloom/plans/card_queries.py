@@ -7,6 +7,7 @@ type ``retail``; every one can be passed explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.nested import flatten_leaves, key_census
 from starloom.operators.profile import profile_columns
@@ -106,8 +107,13 @@ def top_prices_enriched(spark: SparkSession, base_dir: str, online_paper: str =
     cat = _t(spark, base_dir, "card_catalogue")
     leaves = c.price_leaves(_t(spark, base_dir, "price_feed"))
     fact = c.prices_fact(leaves, c.crosswalk(c.printings(_t(spark, base_dir, "printings_feed")), cat))
-    return c.top_prices_enriched(fact, c.dim_cards(c.stage_cards(cat)), c.dim_sets(cat), c.dim_card_artists(cat),
-                                 c.dim_price_dates(leaves), online_paper, price_type, k)
+    # The report ends in a DISTINCT over its own columns, so the card rows it needs
+    # (id, name, language, set and artist list) can come straight from staging:
+    # duplicates collapse there, and the other staged columns are never computed.
+    card_rows = c.stage_cards(cat).select(F.col("id").alias("card_id"), F.col("name").alias("card_name"),
+                                          F.col("lang").alias("card_lang"), "set_id", "artist_ids")
+    return c.top_prices_enriched(fact, card_rows, c.dim_sets(cat), c.dim_card_artists(cat), None,
+                                 online_paper, price_type, k)
 
 
 def price_cube(spark: SparkSession, base_dir: str) -> DataFrame:

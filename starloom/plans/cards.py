@@ -207,14 +207,24 @@ def top_prices_on_day(fact_day: DataFrame, online_paper: str, price_type: str, k
 
 
 def top_prices_enriched(fact: DataFrame, cards: DataFrame, sets: DataFrame, artists: DataFrame,
-                        dates: DataFrame, online_paper: str, price_type: str, k: int = 5) -> DataFrame:
-    """The k highest prices over all dates with card, set, first artist and date attributes."""
+                        dates: DataFrame | None, online_paper: str, price_type: str, k: int = 5) -> DataFrame:
+    """The k highest prices over all dates with card, set, first artist and date attributes.
+
+    ``dates`` is the date dimension; when None, day, month and year are computed
+    from each fact's date, which gives the same rows because every fact date is
+    in the dimension.
+    """
     f = fact.where((F.col("online_paper") == F.lit(online_paper)) & (F.col("price_type") == F.lit(price_type))
                    & F.col("price").isNotNull()).select("card_id", "store", "dt", "price")
     c = cards.select("card_id", "card_name", "card_lang", "set_id",
                      F.get(F.from_json("artist_ids", "array<string>"), F.lit(0)).alias("first_artist"))
     a = artists.select(F.col("artist_id").alias("first_artist"), "artist")
-    j = (f.join(c, "card_id").join(sets, "set_id").join(a, "first_artist").join(dates, "dt"))
+    j = f.join(c, "card_id").join(sets, "set_id").join(a, "first_artist")
+    if dates is None:
+        j = j.select("*", F.dayofmonth("dt").cast("int").alias("day"), F.month("dt").cast("int").alias("month"),
+                     F.year("dt").cast("int").alias("year"))
+    else:
+        j = j.join(dates, "dt")
     cols = ["card_name", "card_lang", "set_name", "set", "set_type", "artist", "store", "day", "month", "year", "price"]
     rows = j.select(*cols).distinct()
     return rows.orderBy(F.desc("price"), *[F.asc_nulls_first(c) for c in cols[:-1]]).limit(k)

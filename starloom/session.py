@@ -11,9 +11,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Operators wider than this many fields run with per-expression code generation
+# instead of whole-stage code generation. The card tables (about 50 columns, 40
+# of them cleansed text) otherwise generate one Java method past the JVM's 64 KB
+# limit; Spark would fall back after a failed compile, costing seconds per plan.
+WHOLE_STAGE_MAX_FIELDS = "40"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs assume: UTC session zone and adaptive execution."""
+    """Pin the settings the jobs assume: UTC session zone, adaptive execution, and
+    per-expression code generation for very wide operators."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.maxFields", WHOLE_STAGE_MAX_FIELDS)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

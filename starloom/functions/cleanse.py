@@ -92,3 +92,22 @@ def cleanse_frame(df, columns):
     first = [(clean_blanks(repair_text(e)) if w else e).alias(n) for n, e, w in columns]
     staged = spread_for_cpu(df).select(*first)
     return staged.select(*[(fit_to_bytes(F.col(n), w) if w else F.col(n)).alias(n) for n, _, w in columns])
+
+
+def conform_column(c: Column | str, target: str) -> Column:
+    """Loose value (often text) to a target type; values that do not fit give null.
+
+    Integral and scale-0 decimal targets go through a wide decimal and round half
+    away from zero, so ``'3.0'`` becomes 3 and ``2.5`` becomes 3 (a direct cast
+    would give null or truncate). Text is trimmed of outer spaces before numeric
+    and date casts.
+    """
+    c = _col(c)
+    t = target.lower().strip()
+    text_or_value = F.when(c.cast("string").isNotNull(), F.trim(c.cast("string")))
+    if t in ("int", "integer", "bigint", "long", "smallint", "tinyint", "short", "byte") or (
+            t.startswith("decimal") and t.replace(" ", "").endswith(",0)")):
+        return F.round(text_or_value.try_cast("decimal(38,9)"), 0).try_cast(t)
+    if t in ("double", "float", "boolean", "date", "timestamp", "timestamp_ntz") or t.startswith("decimal"):
+        return text_or_value.try_cast(t)
+    return c.cast(t)

@@ -16,6 +16,29 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str | Column], constants
     return df.select(*cols)
 
 
+def filter_equals(df: DataFrame, **values: object) -> DataFrame:
+    """Keep rows whose columns equal the given values (all of them)."""
+    cond = None
+    for name, value in values.items():
+        c = F.col(name) == F.lit(value)
+        cond = c if cond is None else cond & c
+    return df if cond is None else df.where(cond)
+
+
+def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows where any of ``columns`` is null."""
+    cond = None
+    for name in columns:
+        c = F.col(name).isNotNull()
+        cond = c if cond is None else cond & c
+    return df if cond is None else df.where(cond)
+
+
+def preview_rows(df: DataFrame, n: int = 5, order: Iterable[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, by ``order`` when given (planned as a top-k, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def filter_not_empty(df: DataFrame, column: str) -> DataFrame:
     """Keep rows whose text is neither empty nor null."""
     return df.where(F.col(column).isNotNull() & (F.col(column) != F.lit("")))

@@ -24,6 +24,30 @@ def read_json_glob(spark: SparkSession, pattern: str, schema: StructType | str |
     return reader.json(pattern)
 
 
+def read_json_by_name(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """JSON lines whose keys fill the columns of the same name (case-sensitive), as text.
+
+    Every value is read as a string, so quoted numbers and stray types never null
+    a whole record; conform the result to its target types afterwards
+    (``starloom.operators.conform.conform_to_schema``).
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).json(path)
+
+
+def read_json_paths(spark: SparkSession, path: str, columns: list[tuple[str, str, str]]) -> DataFrame:
+    """JSON lines (any compression) mapped by path: the n-th ``(name, path, type)`` fills column ``name``.
+
+    Each line is parsed once into a VARIANT; each path (``$.a.b``, ``$.list[0]``)
+    is read with ``try_variant_get``, so a missing or mistyped value is null
+    without rejecting the line.
+    """
+    from pyspark.sql import functions as F
+
+    text = spark.read.text(path).select(F.try_parse_json("value").alias("_doc"))
+    return text.select(*[F.try_variant_get("_doc", p, t).alias(n) for n, p, t in columns])
+
+
 def read_json_array(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """One row per element of a JSON array document; fields absent from an element are null."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)

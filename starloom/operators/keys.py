@@ -42,3 +42,40 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str, start:
     return (tagged.join(F.broadcast(offsets), "_seq_part")
             .withColumn(name, F.col("_seq_off") + F.col("_seq_pos") + F.lit(start))
             .drop("_seq_part", "_seq_pos", "_seq_off"))
+
+
+def adjacent_values(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
+                    direction: str = "prev", partitions: int | None = None) -> DataFrame:
+    """Add the previous (or next) row's ``key`` and ``columns`` in (key, order) order.
+
+    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(key).orderBy(order)``
+    but safe when one key holds a large share of the rows: rows are
+    range-partitioned on (key, order), so a heavy key spreads over many
+    partitions; each partition computes its own neighbours, and the rows at
+    partition edges take theirs from the nearest non-empty neighbouring
+    partition, found in a table of one row per partition that is broadcast.
+    New columns are ``adj_key`` and ``adj_<column>`` (null when the neighbour
+    has another key or there is none).
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key)] + [F.col(c) for c in order]
+    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_adj_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    fetch = F.lag if direction == "prev" else F.lead
+    within = Window.partitionBy("_adj_part").orderBy(*sort)
+    payload = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in columns])
+    local = ranged.withColumn("_adj", fetch(payload, 1).over(within))
+    ordering = F.struct(*sort)
+    edge_pick = F.max_by if direction == "prev" else F.min_by
+    edges = ranged.groupBy("_adj_part").agg(edge_pick(payload, ordering).alias("_edge"))
+    step = Window.orderBy("_adj_part")
+    carried = edges.select("_adj_part", (F.lag if direction == "prev" else F.lead)("_edge", 1).over(step)
+                           .alias("_carried"))
+    out = local.join(F.broadcast(carried), "_adj_part", "left")
+    adj = F.coalesce(F.col("_adj"), F.col("_carried"))
+    same = adj["k"].eqNullSafe(F.col(key))
+    return out.select(*df.columns, F.when(same, adj["k"]).alias("adj_key"),
+                      *[F.when(same, adj[c]).alias("adj_" + c) for c in columns])

@@ -129,3 +129,10 @@ def card_price_forecast(spark: SparkSession, base_dir: str, horizon_days: int =
     from starloom.plans.forecast import forecast_prices
 
     return forecast_prices(all_prices_fact(spark, base_dir), horizon_days)
+
+
+def price_moves(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The largest day-over-day price moves per store and card type over the whole feed."""
+    from starloom.plans.forecast import price_moves as moves
+
+    return moves(all_prices_fact(spark, base_dir), k)

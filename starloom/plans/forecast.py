@@ -14,6 +14,7 @@ select damping 0, the last-price forecast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 SERIES = ("card_id", "online_paper", "store", "price_type", "card_type", "currency")
@@ -80,3 +81,24 @@ def forecast_prices(fact: DataFrame, horizon_days: int = 7, damping: float | Non
     return trends.select(*SERIES, "points", "last_dt", "last_price", "slope_per_day",
                          F.lit(float(damping)).alias("damping"), target.alias("forecast_dt"),
                          F.round(value, 4).alias("forecast_price"))
+
+
+def price_moves(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest day-over-day price moves per store and card type.
+
+    Each series' consecutive observed prices are compared with ``lag`` over the
+    series ordered by date (a series holds at most one price per day, so no window
+    partition can grow past the length of the history). The top-k per store and
+    card type is a ranked window that Spark trims map-side before its shuffle.
+    """
+    rows = fact.where(F.col("price").isNotNull()).select(*SERIES, "dt", "price")
+    series = Window.partitionBy(*SERIES).orderBy("dt")
+    moves = (rows.select("*", F.lag("dt").over(series).alias("prev_dt"), F.lag("price").over(series).alias("prev_price"))
+             .where(F.col("prev_price").isNotNull())
+             .withColumn("change", F.col("price") - F.col("prev_price"))
+             .withColumn("change_pct", F.when(F.col("prev_price") != 0, F.col("change") / F.col("prev_price"))))
+    rank = Window.partitionBy("store", "card_type").orderBy(
+        F.desc(F.abs("change")), *[F.asc_nulls_first(c) for c in SERIES if c not in ("store", "card_type")], "dt")
+    return (moves.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .select("store", "card_type", "rank", "card_id", "online_paper", "price_type", "currency",
+                    "prev_dt", "dt", "prev_price", "price", "change", "change_pct"))

@@ -293,3 +293,49 @@ def lake_matched_plays(catalogue: DataFrame, play_log: DataFrame) -> DataFrame:
                     "artist_id", F.col("sessionId").alias("session_id"),
                     F.col("itemInSession").alias("item_in_session"), "location",
                     F.col("userAgent").alias("user_agent"))
+
+
+def session_lengths(play_log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Session sizes and durations per subscription level.
+
+    A session is a logged-in user's (userId, sessionId); its level is the level of
+    its first play. Sessions are aggregated first (a heavy user splits into many
+    small groups), then each level gets its session count, plays and approximate
+    median and 90th percentile of plays and minutes (bounded-memory sketches).
+    """
+    p = known_users(plays(play_log))
+    per_session = p.groupBy("userId", "sessionId").agg(
+        F.count(F.lit(1)).alias("plays"),
+        ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("minutes"),
+        F.min_by("level", F.struct("ts", "itemInSession")).alias("level"))
+    q = F.array(F.lit(0.5), F.lit(0.9))
+    return (per_session.groupBy("level").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("plays").alias("plays"),
+        F.avg("plays").alias("avg_plays"),
+        F.percentile_approx("plays", q, accuracy).alias("_pp"),
+        F.percentile_approx("minutes", q, accuracy).alias("_pm"))
+        .select("level", "sessions", "plays", "avg_plays",
+                F.col("_pp")[0].alias("p50_plays"), F.col("_pp")[1].alias("p90_plays"),
+                F.col("_pm")[0].alias("p50_minutes"), F.col("_pm")[1].alias("p90_minutes")))
+
+
+def user_level_history(play_log: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each logged-in user's subscription-level history as validity intervals.
+
+    One row per run of consecutive plays at the same level (plays ordered by ts,
+    session, item): ``valid_from`` is the run's first play, ``valid_to`` the next
+    run's first play (null for the current run). Neighbouring plays are found
+    with range-partitioned ``adjacent_values``, so the heaviest user is split over
+    many tasks instead of one window partition.
+    """
+    from starloom.operators.keys import adjacent_values
+
+    p = known_users(plays(play_log)).select(user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "level")
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    with_prev = adjacent_values(p, "user_id", order, ["level"], "prev", partitions)
+    starts = with_prev.where(F.col("adj_key").isNull() | ~F.col("adj_level").eqNullSafe(F.col("level")))
+    starts = starts.select("user_id", "ts", "sessionId", "itemInSession", "level")
+    with_next = adjacent_values(starts, "user_id", order, ["ts"], "next", partitions)
+    return with_next.select("user_id", "level", epoch_millis("ts").alias("valid_from"),
+                            epoch_millis("adj_ts").alias("valid_to"),
+                            F.col("adj_key").isNull().alias("is_current"))

@@ -125,3 +125,15 @@ def stage_song_catalogue_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staged songs rows (without writing them)."""
     cat, _ = _inputs(spark, base_dir)
     return m.stage_song_catalogue(cat)
+
+
+def session_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays and minutes per session, summarised per subscription level."""
+    _, log = _inputs(spark, base_dir)
+    return m.session_lengths(log)
+
+
+def user_level_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of each user's free/paid level over the whole log."""
+    _, log = _inputs(spark, base_dir)
+    return m.user_level_history(log)

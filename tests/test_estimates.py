@@ -55,3 +55,68 @@ def test_flat_noisy_history_keeps_last_price(spark):
     row = forecast_prices(fact, 3).first()
     assert row.forecast_price >= 0 and abs(row.forecast_price - 5.3) < 0.5
     assert fact.where(F.col("price") < 0).count() == 0
+
+
+def test_price_moves_match_a_brute_force(spark, data_dir):
+    from starloom.plans import card_queries
+    from starloom.plans.forecast import SERIES
+
+    base = os.path.join(data_dir, "sf0.001")
+    fact = card_queries.all_prices_fact(spark, base).where(F.col("price").isNotNull()).toPandas()
+    moves = []
+    for key, g in fact.groupby(list(SERIES), dropna=False):
+        g = g.sort_values("dt")
+        prev = None
+        for _, r in g.iterrows():
+            if prev is not None:
+                moves.append((r.store, r.card_type, abs(r.price - prev.price)))
+            prev = r
+    expected = {}
+    for store, card_type, change in moves:
+        expected.setdefault((store, card_type), []).append(round(change, 9))
+    got = {}
+    for r in card_queries.price_moves(spark, base, k=3).collect():
+        got.setdefault((r.store, r.card_type), []).append(round(abs(r.change), 9))
+    assert set(got) == set(expected)
+    for key, changes in expected.items():
+        assert sorted(got[key], reverse=True) == sorted(changes, reverse=True)[:3]
+
+
+def test_session_lengths_match_exact_counts(spark, data_dir):
+    import numpy as np
+    base = os.path.join(data_dir, "sf0.001")
+    log = spark.read.parquet(os.path.join(base, "play_log.parquet"))
+    plays = log.where((F.col("page") == "NextSong") & (F.col("userId") != "")).toPandas()
+    plays = plays.sort_values(["ts", "itemInSession"])
+    sessions = plays.groupby(["userId", "sessionId"]).agg(plays=("ts", "size"), level=("level", "first"))
+    got = {r.level: r for r in music_queries.session_lengths(spark, base).collect()}
+    for level, g in sessions.groupby("level"):
+        row = got[level]
+        assert row.sessions == len(g) and row.plays == g.plays.sum()
+        values = np.sort(g.plays.to_numpy())
+        assert row.p50_plays == values[int(np.ceil(0.5 * len(values))) - 1]
+
+
+def test_user_level_history_matches_a_brute_force(spark, data_dir):
+    from starloom.plans import music
+
+    base = os.path.join(data_dir, "odd")
+    log = spark.read.parquet(os.path.join(base, "play_log.parquet"))
+    plays = log.where((F.col("page") == "NextSong") & (F.col("userId") != "")).toPandas()
+    plays["user_id"] = plays.userId.astype("int64")
+    plays = plays.sort_values(["user_id", "ts", "sessionId", "itemInSession", "level"], na_position="first")
+    expected = []
+    for uid, g in plays.groupby("user_id"):
+        runs = []
+        prev = object()
+        for r in g.itertuples():
+            if r.level != prev:
+                runs.append([r.level, r.ts])
+                prev = r.level
+        for i, (level, start) in enumerate(runs):
+            end = runs[i + 1][1] if i + 1 < len(runs) else None
+            expected.append((uid, level, start, end))
+    got = [(r.user_id, r.level, int(r.valid_from.replace(tzinfo=dt.timezone.utc).timestamp() * 1000 + 0.5),
+            None if r.valid_to is None else int(r.valid_to.replace(tzinfo=dt.timezone.utc).timestamp() * 1000 + 0.5))
+           for r in music.user_level_history(log, partitions=7).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -116,3 +116,17 @@ def test_zip_explode_pairs_ids_with_names(spark):
                                "ids array<string>, names string")
     got = sorted((r.id, r.name) for r in zip_explode(df, "ids", "names", cap=3).collect())
     assert got == [("a", "P"), ("b", "Q"), ("c", "R"), ("x", "Ann"), ("y", "")]
+
+
+def test_adjacent_values_across_partitions_match_lag_and_lead(spark):
+    from starloom.operators.keys import adjacent_values
+
+    # One heavy key spread over several range partitions, plus small keys and ties.
+    rows = [(1, t, t % 3) for t in range(300)] + [(2, 5, 0), (2, 6, 1), (3, 1, 9)] + [(1, 50, 50 % 3)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    for direction, fn in (("prev", F.lag), ("next", F.lead)):
+        got = sorted((r.k, r.t, r.v, r.adj_v) for r in
+                     adjacent_values(df, "k", ["t", "v"], ["v"], direction, partitions=5).collect())
+        w = Window.partitionBy("k").orderBy("t", "v")
+        exp = sorted((r.k, r.t, r.v, r.a) for r in df.withColumn("a", fn("v").over(w)).collect())
+        assert got == exp

@@ -73,8 +73,10 @@ def spread_for_cpu(df):
 
     Text cleansing is CPU-bound per row; a small or unsplittable input would
     otherwise run on a few tasks. Inputs already split into at least as many
-    partitions as there are cores pass through without a shuffle.
+    partitions as there are cores, and streams, pass through without a shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -27,10 +27,11 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
     """CSV with a header and every field quoted, UTF-8.
 
     ``single_file`` writes one part file, for consumers that expect one file per
-    extract; it funnels the final write through one task, so use it only for
-    extracts that a consumer reads as a single file.
+    extract. The rows are computed in parallel and shuffled to one writing task
+    (``repartition(1)``, not ``coalesce(1)``, which would pull the whole upstream
+    computation into that task); use it only for extracts read as a single file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
      .option("escape", '"').option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

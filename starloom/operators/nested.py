@@ -12,6 +12,8 @@ from typing import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import split_field
+
 
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -86,5 +88,5 @@ def zip_explode(df: DataFrame, ids_col: str, names_col: str, cap: int | None = N
     return exploded.select(
         "*",
         F.col("_id").alias(id_name),
-        F.trim(F.split_part(F.col(names_col), F.lit(delimiter), F.col("_pos") + F.lit(1))).alias(name_name),
+        split_field(names_col, delimiter, F.col("_pos") + F.lit(1)).alias(name_name),
     ).drop("_pos", "_id")

@@ -13,10 +13,12 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.conform import RejectBudgetError, split_rejects
 from starloom.operators.quality import SuiteSpec, run_quality_suite
 from starloom.plans import cards as c
 from starloom.session import create_marker, join_path, path_exists
 from starloom.sinks import Warehouse, land_snapshot_once, write_csv_gzip, write_jsonl_gzip
+from starloom.sources import read_csv_files, read_csv_typed, read_json_glob
 
 NS = "cards"
 PRICE_COLUMNS_TEXT = ("card_id", "online_paper", "store", "price_type", "card_type", "dt", "price", "currency")
@@ -40,12 +42,12 @@ CARD_SUITE = SuiteSpec(
 )
 
 
-class RejectBudgetExceeded(RuntimeError):
+class RejectBudgetExceeded(RejectBudgetError):
     """A staging load rejected at least its budget of lines; the table was left unchanged."""
 
     def __init__(self, table: str, rejected: int, budget: int):
-        super().__init__(f"staging {table}: {rejected} rejected lines reach the budget of {budget}")
-        self.rejected = rejected
+        super().__init__(rejected, budget)
+        self.args = (f"staging {table}: {rejected} rejected lines reach the budget of {budget}",)
 
 
 class StepLog:
@@ -76,7 +78,7 @@ def land_cards(catalogue: DataFrame, landing: str, snapshot_date: str) -> str:
 
 
 def read_landed_cards(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return read_json_glob(spark, path, schema)
 
 
 def land_flat_feeds(printings_feed: DataFrame, price_feed: DataFrame, landing: str, snapshot_date: str) -> tuple[str, str]:
@@ -96,8 +98,7 @@ def parse_price_csv(spark: SparkSession, path: str) -> DataFrame:
     ``yyyy-MM-dd``, or a non-empty price is not a number. Header lines are dropped.
     """
     text_schema = ", ".join(f"`{n}` string" for n in PRICE_COLUMNS_TEXT) + ", `_corrupt` string"
-    raw = (spark.read.schema(text_schema).option("header", "true").option("escape", '"')
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt").csv(path))
+    raw = read_csv_typed(spark, path, text_schema, corrupt_column="_corrupt")
     header = None
     for n in PRICE_COLUMNS_TEXT:
         cond = F.col(n) == F.lit(n)
@@ -120,17 +121,18 @@ def stage_prices(wh: Warehouse, path: str, budget: int = REJECT_BUDGET) -> tuple
     """
     wh.require(NS, "staging_prices")
     parsed = parse_price_csv(wh.spark, path)
-    rejected = parsed.agg(F.count_if(F.col("_rejected"))).first()[0]
-    if rejected >= budget:
-        raise RejectBudgetExceeded("staging_prices", rejected, budget)
-    wh.replace(NS, "staging_prices", parsed.where(~F.col("_rejected")).drop("_rejected"))
+    try:
+        accepted, rejected = split_rejects(parsed, F.col("_rejected"), budget)
+    except RejectBudgetError as e:
+        raise RejectBudgetExceeded("staging_prices", e.rejected, budget) from None
+    wh.replace(NS, "staging_prices", accepted)
     return wh.read(NS, "staging_prices"), rejected
 
 
 def stage_prints(wh: Warehouse, path: str) -> DataFrame:
     """Replace ``staging_prints`` with the landed printings CSV."""
     wh.require(NS, "staging_prints")
-    rows = (wh.spark.read.schema(PRINTS_SCHEMA).option("header", "true").option("escape", '"').csv(path))
+    rows = read_csv_files(wh.spark, path, PRINTS_SCHEMA)
     wh.replace(NS, "staging_prints", rows)
     return wh.read(NS, "staging_prints")
 

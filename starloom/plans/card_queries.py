@@ -14,7 +14,7 @@ from starloom.operators.profile import profile_columns
 from starloom.plans import cards as c
 from starloom.session import configure, fresh_root, join_path
 from starloom.sinks import write_csv_gzip
-from starloom.sources import read_table
+from starloom.sources import read_csv_files, read_table
 
 DEFAULT_DAY = "2024-03-15"
 LEAF_SCHEMA = ("card_id string, online_paper string, store string, price_type string, card_type string, "
@@ -30,13 +30,13 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def land_price_csv(spark: SparkSession, price_feed: DataFrame, path: str) -> DataFrame:
     """Flatten the price feed, land it as gzipped CSV with a header, and read it back."""
     write_csv_gzip(c.price_leaves(price_feed).select(*c.LEAF_COLUMNS), path)
-    return spark.read.schema(LEAF_SCHEMA).option("header", "true").option("escape", '"').csv(path)
+    return read_csv_files(spark, path, LEAF_SCHEMA)
 
 
 def land_printings_csv(spark: SparkSession, printings_feed: DataFrame, path: str) -> DataFrame:
     """Flatten the printings feed, land it as gzipped CSV with a header, and read it back."""
     write_csv_gzip(c.printings(printings_feed), path)
-    return spark.read.schema(PRINTING_SCHEMA).option("header", "true").option("escape", '"').csv(path)
+    return read_csv_files(spark, path, PRINTING_SCHEMA)
 
 
 def price_feed_flatten(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from starloom.plans import card_jobs as jobs
 from starloom.plans import music_jobs
 from starloom.plans.card_queries import DEFAULT_DAY, land_price_csv
 from starloom.session import configure, fresh_root, join_path
+from starloom.operators.rows import union_all
 from starloom.sinks import Warehouse
 from starloom.sources import read_table
 
@@ -91,7 +92,4 @@ def warehouse_reset(spark: SparkSession, base_dir: str) -> DataFrame:
             rows = df.agg(F.count(F.lit(1)).alias("rows"))
             parts.append(cols.crossJoin(rows).select(F.lit(ns).alias("namespace"), F.lit(t).alias("table_name"),
                                                      "column_name", "data_type", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions import cleanse_frame, date_text, hash_key, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
+from starloom.functions import cleanse_frame, date_text, hash_key, json_array_get, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
 from starloom.operators.nested import zip_explode
+from starloom.operators.pick import canonical_value
 
 # Currency of each known price store; any other store has no currency.
 STORE_CURRENCY = {"cardmarket": "EUR", "tcgplayer": "USD", "cardkingdom": "USD", "cardhoarder": "USD"}
@@ -187,7 +188,7 @@ def dim_card_artists(catalogue: DataFrame, cap: int = 3) -> DataFrame:
     """One name per artist id: shared credits split on '&', the greatest name per id."""
     rows = catalogue.where(F.col("artist_ids").isNotNull()).select("artist_ids", "artist")
     pairs = zip_explode(rows, "artist_ids", "artist", cap=cap, id_name="artist_id", name_name="artist_name")
-    return pairs.groupBy("artist_id").agg(F.max("artist_name").alias("artist"))
+    return canonical_value(pairs, "artist_id", "artist_name").withColumnRenamed("artist_name", "artist")
 
 
 def dim_price_dates(leaves: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ def top_prices_enriched(fact: DataFrame, cards: DataFrame, sets: DataFrame, arti
     f = fact.where((F.col("online_paper") == F.lit(online_paper)) & (F.col("price_type") == F.lit(price_type))
                    & F.col("price").isNotNull()).select("card_id", "store", "dt", "price")
     c = cards.select("card_id", "card_name", "card_lang", "set_id",
-                     F.get(F.from_json("artist_ids", "array<string>"), F.lit(0)).alias("first_artist"))
+                     json_array_get("artist_ids", 0).alias("first_artist"))
     a = artists.select(F.col("artist_id").alias("first_artist"), "artist")
     j = f.join(c, "card_id").join(sets, "set_id").join(a, "first_artist")
     if dates is None:

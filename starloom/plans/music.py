@@ -14,7 +14,7 @@ from starloom.functions import (
     calendar_parts, cleanse_frame, epoch_millis, epoch_seconds, hash_key, is_weekday,
     timestamp_text, weekday_monday0, weekday_sunday0,
 )
-from starloom.operators.joins import join_case_insensitive, join_rounded, lookup_first_match
+from starloom.operators.joins import join_case_insensitive, join_rounded, lookup_first_match, semi_match
 from starloom.operators.pick import first_per_key, last_per_key
 
 PLAY_PAGE = "NextSong"
@@ -181,7 +181,7 @@ def listeners_by_artist_year_approx(catalogue: DataFrame, play_log: DataFrame, l
     yearly = (daily.groupBy("artist_id", "year").agg(F.hll_union_agg("sk").alias("sk"))
               .select("artist_id", "year", F.hll_sketch_estimate("sk").cast("double").alias("est")))
     small = yearly.where(F.col("est") < F.lit(exact_below)).select("artist_id", "year")
-    exact = (m.join(small, ["artist_id", "year"], "left_semi").groupBy("artist_id", "year")
+    exact = (semi_match(m, small, ["artist_id", "year"]).groupBy("artist_id", "year")
              .agg(F.count_distinct("userId").cast("double").alias("exact")))
     return (yearly.join(exact, ["artist_id", "year"], "left")
             .select("artist_id", "year", F.coalesce("exact", "est").alias("nunique_users_est")))

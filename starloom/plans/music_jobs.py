@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import anti_match
 from starloom.operators.keys import sequence_key
 from starloom.operators.loads import load_delete_insert, load_insert_ignore, load_upsert_columns
 from starloom.operators.quality import SuiteSpec, constraint_violations, run_quality_suite
+from starloom.operators.rows import union_all
 from starloom.plans import music as m
 from starloom.session import create_marker, join_path, remove_own
 from starloom.sinks import Warehouse, write_partitioned
@@ -111,8 +113,8 @@ def build_star_first_seen(wh: Warehouse, catalogue: DataFrame, play_log: DataFra
     wh.replace(NS, "users", users, reads_target=True)
     times = m.time_rows(m.plays(play_log).select(m.epoch_millis("ts").alias("start_time")), "monday0")
     stored_time = wh.read(NS, "time")
-    wh.replace(NS, "time", stored_time.unionByName(times.join(stored_time.select("start_time"), "start_time",
-                                                                   "left_anti")), reads_target=True)
+    new_times = anti_match(times, stored_time.select("start_time"), "start_time")
+    wh.replace(NS, "time", union_all(stored_time, new_times), reads_target=True)
     # The fact looks songs up in the stored dimensions: title, artist name and
     # duration exact, lowest song id on several matches.
     lookup = wh.read(NS, "songs").join(wh.read(NS, "artists").select("artist_id", F.col("name").alias("artist_name")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.plans import sessions as s
 from starloom.session import configure, fresh_root, join_path, unique_name
 from starloom.sinks import Warehouse, write_csv_quoted
-from starloom.sources import read_table
+from starloom.sources import read_csv_files, read_table
 
 EXTRACT_SCHEMA = ", ".join(f"`{n}` {t}" for n, t in s.EXTRACT_FIELDS)
 SESSIONS_SCHEMA = "session_id int, item_in_session int, artist_name string, song_title string, song_length float"
@@ -26,7 +26,7 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_extract(spark: SparkSession, extract: DataFrame, path: str) -> DataFrame:
     """Write the extract as one quoted CSV file with a header and read it back."""
     write_csv_quoted(extract, path, single_file=True)
-    return spark.read.schema(EXTRACT_SCHEMA).option("header", "true").option("escape", '"').csv(path)
+    return read_csv_files(spark, path, EXTRACT_SCHEMA)
 
 
 def event_csv_extract(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import epoch_millis
 from starloom.operators.quality import duplicate_surplus as surplus_of, repeated_keys as repeated_in, row_count
+from starloom.operators.rows import union_all
 from starloom.plans import cards, sessions
 from starloom.session import configure
 from starloom.sources import RAW_TABLES, read_table
@@ -24,10 +25,7 @@ SURPLUS_CASES = (("song_catalogue", None), ("play_log", None), ("play_log", ("se
 
 
 def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(*parts)
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:

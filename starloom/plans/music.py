@@ -339,3 +339,66 @@ def user_level_history(play_log: DataFrame, partitions: int | None = None) -> Da
     return with_next.select("user_id", "level", epoch_millis("ts").alias("valid_from"),
                             epoch_millis("adj_ts").alias("valid_to"),
                             F.col("adj_key").isNull().alias("is_current"))
+
+
+# ----------------------------------------------------------------------------- engagement
+# Pages counted per user in the engagement table, by output column.
+ENGAGEMENT_PAGES = {
+    "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist",
+    "friend_adds": "Add Friend", "adverts": "Roll Advert", "upgrades": "Submit Upgrade",
+    "downgrades": "Submit Downgrade", "errors": "Error",
+}
+# The page a user reaches when they cancel their account.
+CHURN_PAGE = "Cancellation Confirmation"
+
+
+def user_engagement(play_log: DataFrame) -> DataFrame:
+    """One row per logged-in user: activity span, plays, sessions, page counts and churn.
+
+    ``level`` is the level on the user's latest action (by ts, session, item);
+    ``churned_at`` is the first cancellation confirmation. Every measure is a
+    mergeable aggregate keyed by user, so Spark combines map-side and a user
+    holding a large share of the log reaches its reducer as one partial row per
+    task. ``sessions`` is an exact distinct count, planned as a grouping on
+    (user, session) first.
+    """
+    rows = known_users(play_log).withColumn("user_id", user_id()).where(F.col("user_id").isNotNull())
+    page = F.col("page")
+    counts = [F.count_if(page == F.lit(p)).alias(name) for name, p in ENGAGEMENT_PAGES.items()]
+    out = rows.groupBy("user_id").agg(
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+        F.max(F.struct("ts", "sessionId", "itemInSession", "level")).alias("_latest"),
+        F.count_if(page == F.lit(PLAY_PAGE)).alias("plays"),
+        F.count_distinct("sessionId").alias("sessions"),
+        *counts,
+        F.min(F.when(page == F.lit(CHURN_PAGE), F.col("ts"))).alias("_churn"))
+    return out.select(
+        "user_id", epoch_millis("_first").alias("first_seen"), epoch_millis("_last").alias("last_seen"),
+        F.col("_latest.level").alias("level"), "plays", "sessions", *ENGAGEMENT_PAGES,
+        F.col("_churn").isNotNull().alias("churned"), epoch_millis("_churn").alias("churned_at"))
+
+
+def top_songs_per_day(catalogue: DataFrame, play_log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most played catalogue songs of each UTC day, with distinct listeners.
+
+    Each play counts for at most one song: the lowest song id whose title,
+    artist name and duration match exactly. Plays are first aggregated per day
+    and song; the per-day ranking is a ``row_number`` filtered to ``k``, which
+    Spark limits per task before the shuffle, so a day never gathers all its
+    songs in one task. Ties: more listeners, then lower song id.
+    """
+    from pyspark.sql import Window
+
+    matched = lookup_first_match(
+        plays(play_log), catalogue.select("title", "artist_name", "duration", "song_id", "artist_id"),
+        [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
+        pick=["song_id", "artist_id"], order=["song_id"])
+    daily = (matched.where(F.col("song_id").isNotNull())
+             .groupBy(F.to_date(epoch_millis("ts")).alias("day"), "song_id", "artist_id")
+             .agg(F.max("song").alias("title"), F.max("artist").alias("artist_name"),
+                  F.count(F.lit(1)).alias("plays"),
+                  F.count_distinct(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("listeners")))
+    rank = Window.partitionBy("day").orderBy(F.desc("plays"), F.desc("listeners"), F.asc("song_id"),
+                                             F.asc_nulls_first("artist_id"))
+    return (daily.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .select("day", "rank", "song_id", "artist_id", "title", "artist_name", "plays", "listeners"))

@@ -137,3 +137,15 @@ def user_level_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of each user's free/paid level over the whole log."""
     _, log = _inputs(spark, base_dir)
     return m.user_level_history(log)
+
+
+def user_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-user activity, page counts and churn over the whole log."""
+    _, log = _inputs(spark, base_dir)
+    return m.user_engagement(log)
+
+
+def top_songs_per_day(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The most played catalogue songs of every day in the log."""
+    cat, log = _inputs(spark, base_dir)
+    return m.top_songs_per_day(cat, log, k)

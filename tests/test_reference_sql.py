@@ -48,6 +48,8 @@ QUERIES = {
     "column_profile": card_queries.column_profile,
     "price_moves": card_queries.price_moves,
     "user_level_history": music_queries.user_level_history,
+    "user_engagement": music_queries.user_engagement,
+    "top_songs_per_day": music_queries.top_songs_per_day,
     "table_row_counts": table_checks.table_row_counts,
     "repeated_keys": table_checks.repeated_keys,
     "duplicate_surplus": table_checks.duplicate_surplus,

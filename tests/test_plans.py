@@ -46,3 +46,18 @@ def test_day_slice_filter_reaches_the_scan(spark, data_dir):
 def test_projection_prunes_columns(spark, data_dir):
     text = plan(music_queries.dim_songs(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<song_id:string,title:string,artist_id:string,duration:double,year:int>" in text
+
+
+TOP_K_PER_GROUP = {
+    "top_songs_per_day": music_queries.top_songs_per_day,
+    "price_moves": card_queries.price_moves,
+    "column_profile": card_queries.column_profile,
+}
+
+
+@pytest.mark.parametrize("name", sorted(TOP_K_PER_GROUP))
+def test_ranked_top_k_is_limited_before_its_shuffle(spark, data_dir, name):
+    # A few groups (days, stores, columns) hold all ranked rows; each task must
+    # keep only its own top rows per group before they are shuffled together.
+    text = plan(TOP_K_PER_GROUP[name](spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text, text

@@ -68,12 +68,27 @@ def backtest_damping(fact: DataFrame, horizon_days: int, candidates=DAMPING_CAND
     return best, errors
 
 
+def series_points(fact: DataFrame) -> DataFrame:
+    """The priced points of every series, checkpointed to the shared checkpoint folder.
+
+    The backtest reads the fact three times (last date, held-out scores, final
+    fit); the checkpoint makes those reads of a compact projection instead of
+    three recomputations of the feed flattening, and cuts the lineage so a lost
+    executor does not restart the flattening.
+    """
+    from starloom.session import checkpoint_dir
+
+    checkpoint_dir(fact.sparkSession)
+    return fact.where(F.col("price").isNotNull()).select(*SERIES, "dt", "price").checkpoint(eager=True)
+
+
 def forecast_prices(fact: DataFrame, horizon_days: int = 7, damping: float | None = None) -> DataFrame:
     """Forecast each series ``horizon_days`` after its last observed date (never below zero).
 
     ``damping`` defaults to the backtest's choice.
     """
     if damping is None:
+        fact = series_points(fact)
         damping, _ = backtest_damping(fact, horizon_days)
     trends = fit_trends(fact)
     target = F.date_add(F.col("last_dt"), horizon_days)

@@ -35,11 +35,14 @@ def _stores(price_feed: DataFrame) -> DataFrame:
     return channels.select("card_id", "online_paper", F.explode("stores").alias("store", "entries"))
 
 
-def price_leaves(price_feed: DataFrame) -> DataFrame:
+def price_leaves(price_feed: DataFrame, distinct: bool = True) -> DataFrame:
     """One row per distinct price leaf with the store's currency.
 
     The store's own ``currency`` entry is not a leaf; empty objects and ``{}``
-    documents give no rows; a JSON null price gives a null price.
+    documents give no rows; a JSON null price gives a null price. Callers that
+    deduplicate later anyway (the price fact) or only need distinct dates or
+    extremes pass ``distinct=False``, which saves a full shuffle of the largest
+    table.
     """
     stores = _stores(price_feed)
     types = stores.select("card_id", "online_paper", "store",
@@ -48,10 +51,10 @@ def price_leaves(price_feed: DataFrame) -> DataFrame:
                          F.explode(F.from_json("body", _PRICE_TYPE_SCHEMA)).alias("card_type", "days"))
     leaves = cards.select("card_id", "online_paper", "store", "price_type", "card_type",
                           F.explode("days").alias("day", "price"))
-    return (leaves.select("card_id", "online_paper", "store", "price_type", "card_type",
-                          F.to_date("day", "yyyy-MM-dd").alias("dt"), "price",
-                          map_values("store", STORE_CURRENCY).alias("currency"))
-            .distinct())
+    out = leaves.select("card_id", "online_paper", "store", "price_type", "card_type",
+                        F.to_date("day", "yyyy-MM-dd").alias("dt"), "price",
+                        map_values("store", STORE_CURRENCY).alias("currency"))
+    return out.distinct() if distinct else out
 
 
 def store_currencies(price_feed: DataFrame) -> DataFrame:
@@ -87,7 +90,10 @@ def crosswalk(printing_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def prices_fact(leaves: DataFrame, xwalk: DataFrame) -> DataFrame:
-    """Price leaves under catalogue card ids with the hashed price key; distinct rows."""
+    """Price leaves under catalogue card ids with the hashed price key; distinct rows.
+
+    The result is deduplicated after the join, so ``leaves`` need not be.
+    """
     j = leaves.join(xwalk.select(F.col("uuid").alias("card_id"), F.col("card_id").alias("_cat_id")), "card_id")
     j = j.withColumn("card_id", F.col("_cat_id"))
     return (j.select(hash_key("card_id", "online_paper", "store", "price_type", "card_type", date_text("dt"))
@@ -98,7 +104,7 @@ def prices_fact(leaves: DataFrame, xwalk: DataFrame) -> DataFrame:
 
 def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed: DataFrame, day: str) -> DataFrame:
     """One day's prices mapped to catalogue ids, under the hashed key."""
-    leaves = price_leaves(price_feed).where(F.col("dt") == F.to_date(F.lit(day)))
+    leaves = price_leaves(price_feed, distinct=False).where(F.col("dt") == F.to_date(F.lit(day)))
     return prices_fact(leaves, crosswalk(printings(printings_feed), catalogue))
 
 

@@ -67,7 +67,7 @@ def table_freshness(spark: SparkSession, base_dir: str, run_time: str | None = N
     log = read_table(spark, base_dir, "play_log").agg(F.max(epoch_millis("ts")).alias("latest"))
     ev = (sessions.parse_event_lines(read_table(spark, base_dir, "event_csv"))
           .agg(F.max(epoch_millis(F.col("ts").try_cast("bigint"))).alias("latest")))
-    pf = (cards.price_leaves(read_table(spark, base_dir, "price_feed"))
+    pf = (cards.price_leaves(read_table(spark, base_dir, "price_feed"), distinct=False)
           .agg(F.max("dt").cast("timestamp_ntz").alias("latest")))
     r = F.lit(run_time).cast("timestamp_ntz")
     parts = [df.select(F.lit(n).alias("table_name"), "latest") for n, df in

@@ -31,7 +31,11 @@ FACT_COLUMNS = ("prices_id", "card_id", "online_paper", "store", "price_type", "
 # ----------------------------------------------------------------------------- price feed
 def _stores(price_feed: DataFrame) -> DataFrame:
     doc = price_feed.select(F.col("uuid").alias("card_id"), F.from_json("prices", _DOC_SCHEMA).alias("doc"))
-    channels = doc.select("card_id", F.explode("doc").alias("online_paper", "stores"))
+    # explode_outer plus a null-key filter keeps the same rows as explode (map keys
+    # are never null), but Spark infers no non-empty filter in front of it; that
+    # filter would repeat from_json, parsing every price document twice.
+    channels = (doc.select("card_id", F.explode_outer("doc").alias("online_paper", "stores"))
+                .where(F.col("online_paper").isNotNull()))
     return channels.select("card_id", "online_paper", F.explode("stores").alias("store", "entries"))
 
 

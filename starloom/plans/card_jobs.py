@@ -230,14 +230,19 @@ def replace_price_day(wh: Warehouse, batch: DataFrame, day: str) -> DataFrame:
 
 
 def load_all_days(wh: Warehouse, facts: DataFrame) -> None:
-    """Replace every day present in ``facts`` (dynamic partition overwrite); other days stay."""
+    """Replace every day present in ``facts`` (dynamic partition overwrite); other days stay.
+
+    Rows are rebalanced on the day first: each day folder gets a few right-sized
+    files, and adaptive execution splits a day that holds far more rows than
+    the others.
+    """
     spark = wh.spark
     target = f"{wh.db(NS)}.prices"
     cols = wh.read(NS, "prices").columns
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        facts.select(*cols).write.mode("overwrite").insertInto(target)
+        facts.select(*cols).hint("rebalance", "dt").write.mode("overwrite").insertInto(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -108,11 +108,15 @@ class Warehouse:
         ``reads_target`` says ``df`` was computed from this table; it is then
         checkpointed first, so the new contents are complete before the old go.
         ``bucket_by``/``sort_by`` cluster rows by one key and order them by another,
-        so later joins and lookups on the bucket key need no shuffle.
+        so later joins and lookups on the bucket key need no shuffle. Partitioned,
+        unbucketed writes are rebalanced on the partition columns first, so each
+        partition folder gets a few right-sized files instead of one per task.
         """
         self.create_namespace(namespace)
         if reads_target:
             df = self.cut_lineage(df)
+        if partition_by and not bucket_by:
+            df = df.hint("rebalance", *partition_by)
         if sort_by and not bucket_by:
             df = df.sortWithinPartitions(*sort_by)
         w = df.write.mode("overwrite").format("parquet").option("path", self.path(namespace, table))

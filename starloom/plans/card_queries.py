@@ -136,3 +136,10 @@ def price_moves(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     from starloom.plans.forecast import price_moves as moves
 
     return moves(all_prices_fact(spark, base_dir), k)
+
+
+def set_price_index(spark: SparkSession, base_dir: str, online_paper: str = "paper",
+                    price_type: str = "retail") -> DataFrame:
+    """Daily set values from the price fact over every feed date."""
+    return c.set_price_index(all_prices_fact(spark, base_dir), _t(spark, base_dir, "card_catalogue"),
+                             online_paper, price_type)

@@ -253,3 +253,29 @@ def price_cube(leaves: DataFrame) -> DataFrame:
         .alias("rolled_mask"))
     return cube.select("currency", "store", "price_type", "card_type", "rolled_mask",
                        "leaves", "avg_price", "min_price", "max_price")
+
+
+def set_price_index(fact: DataFrame, catalogue: DataFrame, online_paper: str = "paper",
+                    price_type: str = "retail", lang: str = "en") -> DataFrame:
+    """Daily value of every set per store, currency and card type.
+
+    The fact carries a price under the catalogue id of each language of a
+    printing; keeping one language (English by default) counts every printing
+    once. Per set and day: distinct priced cards, highest price, total price
+    (summed exactly as DECIMAL(18,4), so the total never depends on the order
+    in which tasks add) and the average as that total over the priced rows.
+    All measures are mergeable aggregates, so a set holding a large share of
+    the fact is combined map-side.
+    """
+    cards = (catalogue.where(F.col("lang") == F.lit(lang))
+             .select(F.col("id").alias("card_id"), "set", "set_name").distinct())
+    f = (fact.where((F.col("online_paper") == F.lit(online_paper)) & (F.col("price_type") == F.lit(price_type))
+                    & F.col("price").isNotNull())
+         .select("card_id", "store", "currency", "card_type", "dt", "price"))
+    return (f.join(cards, "card_id")
+            .groupBy("set", "set_name", "store", "currency", "card_type", "dt")
+            .agg(F.count_distinct("card_id").alias("cards"), F.count(F.lit(1)).alias("_n"),
+                 F.max("price").alias("max_price"), F.sum(F.col("price").cast("decimal(18,4)")).alias("total_price"))
+            .select("set", "set_name", "store", "currency", "card_type", "dt", "cards",
+                    (F.col("total_price").cast("double") / F.col("_n")).alias("avg_price"),
+                    "max_price", "total_price"))

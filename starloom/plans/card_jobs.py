@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.conform import RejectBudgetError, split_rejects
 from starloom.operators.quality import SuiteSpec, run_quality_suite
 from starloom.plans import cards as c
-from starloom.session import create_marker, join_path, path_exists
+from starloom.session import create_marker, join_path, path_exists, spread_partitioned_write
 from starloom.sinks import Warehouse, land_snapshot_once, write_csv_gzip, write_jsonl_gzip
 from starloom.sources import read_csv_files, read_csv_typed, read_json_glob
 
@@ -242,7 +242,8 @@ def load_all_days(wh: Warehouse, facts: DataFrame) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        facts.select(*cols).hint("rebalance", "dt").write.mode("overwrite").insertInto(target)
+        with spread_partitioned_write(spark):
+            facts.select(*cols).hint("rebalance", "dt").write.mode("overwrite").insertInto(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -7,6 +7,7 @@ so jobs pin the session zone to UTC before they build plans.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -110,3 +111,27 @@ __all__ = [
     "configure", "checkpoint_dir", "warehouse_dir", "join_path", "fresh_root",
     "local_path", "path_exists", "create_marker", "remove_own", "unique_name"
 ]
+
+
+@contextmanager
+def spread_partitioned_write(spark: SparkSession):
+    """Let adaptive execution keep one write task per core for small inputs.
+
+    A partitioned write is rebalanced on its partition columns. When the whole
+    input is smaller than the minimum coalesced partition size (1 MB by
+    default), adaptive execution merges it into one task, which then opens
+    every output folder in turn (hundreds of small files, one after another).
+    Inside this block the minimum is lifted, so the input is split over the
+    cores (parallelism first) while large inputs keep their advisory size.
+    The previous setting is restored afterwards.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "1b")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

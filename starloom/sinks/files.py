@@ -6,7 +6,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.session import join_path, path_exists
+from starloom.session import join_path, path_exists, spread_partitioned_write
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -20,7 +20,8 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     Rows are rebalanced on the partition columns first, so each directory is
     written by a few tasks instead of every task opening a file in every directory.
     """
-    df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
+    with spread_partitioned_write(df.sparkSession):
+        df.hint("rebalance", *columns).write.mode("overwrite").partitionBy(*columns).parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:

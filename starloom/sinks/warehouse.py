@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import checkpoint_dir, join_path, path_exists
+from starloom.session import checkpoint_dir, join_path, path_exists, spread_partitioned_write
 
 
 class TableMissingError(RuntimeError):
@@ -126,7 +126,11 @@ class Warehouse:
             w = w.bucketBy(buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), *bucket_by)
             if sort_by:
                 w = w.sortBy(*sort_by)
-        w.saveAsTable(f"{self.db(namespace)}.{table}")
+        if partition_by and not bucket_by:
+            with spread_partitioned_write(self.spark):
+                w.saveAsTable(f"{self.db(namespace)}.{table}")
+        else:
+            w.saveAsTable(f"{self.db(namespace)}.{table}")
 
     def append(self, namespace: str, table: str, df: DataFrame) -> None:
         """Append rows to an existing table."""

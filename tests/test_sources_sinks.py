@@ -104,3 +104,22 @@ def test_row_filters_and_reject_budget(spark):
     assert (ok.count(), n) == (2, 1)
     with pytest.raises(RejectBudgetError):
         split_rejects(df, F.col("s").isNull() | (F.col("s") == ""), budget=2)
+
+
+def test_partitioned_write_spreads_small_inputs_and_restores_the_setting(spark, scratch):
+    from starloom.session import spread_partitioned_write
+
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    # Forty small partition folders from a tiny input: every row lands in its
+    # folder and the session setting is unchanged afterwards, also after an error.
+    df = spark.range(400).select((F.col("id") % 40).alias("k"), F.col("id"))
+    write_partitioned(df, os.path.join(scratch, "t"), ["k"])
+    back = read_lake_table(spark, os.path.join(scratch, "t"))
+    assert back.count() == 400 and back.select("k").distinct().count() == 40
+    assert spark.conf.get(key, None) == before
+    with pytest.raises(RuntimeError):
+        with spread_partitioned_write(spark):
+            assert spark.conf.get(key) == "1b"
+            raise RuntimeError("made up for the test")
+    assert spark.conf.get(key, None) == before

@@ -108,12 +108,13 @@ def constraint_violations(tables: Mapping[str, DataFrame], primary_keys: Mapping
     """
     parts = []
     for t, c in primary_keys.items():
-        df = tables[t]
-        parts.append(df.where(F.col(c).isNull()).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 0)
+        # One count per key value serves both checks: the null key is one group
+        # (its count is the not-null breach), and the shared shuffle is reused.
+        per_key = tables[t].groupBy(c).agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(per_key.where(F.col(c).isNull())
                      .select(F.lit(t).alias("table_name"), F.lit("not_null").alias("constraint_type"),
                              F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("key_value"), "rows"))
-        parts.append(df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("rows"))
-                     .where(F.col("rows") > 1)
+        parts.append(per_key.where(F.col(c).isNotNull() & (F.col("rows") > 1))
                      .select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("constraint_type"),
                              F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value"), "rows"))
     for t, c, pt, pc in foreign_keys:

@@ -19,6 +19,9 @@ PURE = {
     "price_cube": card_queries.price_cube,
     "column_profile": card_queries.column_profile,
     "duplicate_surplus": table_checks.duplicate_surplus,
+    "user_engagement": music_queries.user_engagement,
+    "top_songs_per_day": music_queries.top_songs_per_day,
+    "set_price_index": card_queries.set_price_index,
 }
 
 
@@ -61,3 +64,10 @@ def test_ranked_top_k_is_limited_before_its_shuffle(spark, data_dir, name):
     # keep only its own top rows per group before they are shuffled together.
     text = plan(TOP_K_PER_GROUP[name](spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text, text
+
+
+def test_engagement_is_a_grouped_aggregate_not_a_window(spark, data_dir):
+    # A user holding a large share of the log must be combined map-side, not
+    # gathered into one window partition.
+    text = plan(music_queries.user_engagement(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Window" not in text and "partial_count" in text

@@ -143,3 +143,8 @@ def set_price_index(spark: SparkSession, base_dir: str, online_paper: str = "pap
     """Daily set values from the price fact over every feed date."""
     return c.set_price_index(all_prices_fact(spark, base_dir), _t(spark, base_dir, "card_catalogue"),
                              online_paper, price_type)
+
+
+def price_arbitrage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cheapest and dearest store of every multi-store price, over every feed date."""
+    return c.price_arbitrage(all_prices_fact(spark, base_dir))

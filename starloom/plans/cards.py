@@ -283,3 +283,22 @@ def set_price_index(fact: DataFrame, catalogue: DataFrame, online_paper: str = "
             .select("set", "set_name", "store", "currency", "card_type", "dt", "cards",
                     (F.col("total_price").cast("double") / F.col("_n")).alias("avg_price"),
                     "max_price", "total_price"))
+
+
+def price_arbitrage(fact: DataFrame) -> DataFrame:
+    """Cross-store price spreads: per card, channel, price type, card type, currency
+    and day priced by at least two stores, the cheapest and dearest store.
+
+    Ties on price go to the store name that sorts first. One grouped aggregate
+    (min/max by a struct of price and store), combined map-side.
+    """
+    rows = fact.where(F.col("price").isNotNull() & F.col("store").isNotNull())
+    keys = ["card_id", "online_paper", "price_type", "card_type", "currency", "dt"]
+    out = rows.groupBy(*keys).agg(
+        F.count_distinct("store").alias("stores"),
+        F.min(F.struct("price", "store")).alias("_lo"),
+        F.min(F.struct((-F.col("price")).alias("neg"), F.col("store"))).alias("_hi"))
+    return (out.where(F.col("stores") >= 2)
+            .select(*keys, "stores", F.col("_lo.store").alias("cheapest_store"), F.col("_lo.price").alias("min_price"),
+                    F.col("_hi.store").alias("dearest_store"), (-F.col("_hi.neg")).alias("max_price"),
+                    ((-F.col("_hi.neg")) - F.col("_lo.price")).alias("spread")))

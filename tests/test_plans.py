@@ -22,6 +22,7 @@ PURE = {
     "user_engagement": music_queries.user_engagement,
     "top_songs_per_day": music_queries.top_songs_per_day,
     "set_price_index": card_queries.set_price_index,
+    "price_arbitrage": card_queries.price_arbitrage,
 }
 
 

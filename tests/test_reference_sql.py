@@ -48,6 +48,7 @@ QUERIES = {
     "column_profile": card_queries.column_profile,
     "price_moves": card_queries.price_moves,
     "set_price_index": card_queries.set_price_index,
+    "price_arbitrage": card_queries.price_arbitrage,
     "user_level_history": music_queries.user_level_history,
     "user_engagement": music_queries.user_engagement,
     "top_songs_per_day": music_queries.top_songs_per_day,

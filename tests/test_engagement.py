@@ -1,0 +1,32 @@
+"""Per-user engagement on rows built by the test, including odd ones."""
+
+import datetime as dt
+
+from starloom.plans import music as m
+
+COLUMNS = "ts long, userId string, sessionId long, itemInSession long, page string, level string"
+
+
+def test_engagement_counts_pages_latest_level_and_churn(spark):
+    # Made-up log lines: user 7 plays, upgrades and cancels; user 9 has two
+    # sessions with one tied timestamp; logged-out and non-numeric ids drop.
+    rows = [
+        (1000, "7", 1, 0, "NextSong", "free"),
+        (2000, "7", 1, 1, "Thumbs Up", "free"),
+        (3000, "7", 1, 2, "Submit Upgrade", "free"),
+        (4000, "7", 1, 3, "NextSong", "paid"),
+        (5000, "7", 1, 4, "Cancellation Confirmation", "paid"),
+        (6000, "9", 2, 0, "NextSong", "free"),
+        (6000, "9", 2, 1, "Roll Advert", "free"),
+        (9000, "9", 3, 0, "NextSong", "paid"),
+        (9000, "9", 3, 0, "NextSong", "paid"),
+        (7000, "", 4, 0, "Home", None),
+        (8000, "x1", 5, 0, "NextSong", "free"),
+    ]
+    out = {r.user_id: r for r in m.user_engagement(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert set(out) == {7, 9}
+    a, b = out[7], out[9]
+    assert (a.plays, a.sessions, a.thumbs_up, a.upgrades, a.level) == (2, 1, 1, 1, "paid")
+    assert a.churned and a.churned_at == dt.datetime(1970, 1, 1, 0, 0, 5)
+    assert a.first_seen == dt.datetime(1970, 1, 1, 0, 0, 1) and a.last_seen == dt.datetime(1970, 1, 1, 0, 0, 5)
+    assert (b.plays, b.sessions, b.adverts, b.level, b.churned, b.churned_at) == (3, 2, 1, "paid", False, None)

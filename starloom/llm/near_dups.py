@@ -43,7 +43,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     signed = _signatures(docs, shingle_words, bands, rows).checkpoint()
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
-    members = sets.where(F.size("bands") > 0).select("rep", "n", F.explode("bands").alias("bucket")).checkpoint()
+    members = sets.where(F.size("bands") > 0).select("rep", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
     members = members.join(shared.select("bucket"), "bucket").checkpoint()
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
@@ -77,7 +77,9 @@ def _linked(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
         rest = (members.drop("component").join(centres.select("bucket", F.col("c.rep").alias("rep")), ["bucket", "rep"], "anti")
                 .join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                 .withColumn("component", F.coalesce("component", "rep")))
-        members = _in_doubt(_in_doubt(rest).transform(_reachable, shingles, percent)).checkpoint()
+        members = _in_doubt(rest).checkpoint()
+        shingles = shingles.join(members.select("rep").distinct(), "rep").checkpoint()
+        members = _in_doubt(_reachable(members, shingles, percent)).checkpoint()
         if members.isEmpty():
             return labels
         points *= GROWTH
@@ -96,7 +98,6 @@ def _reachable(members: DataFrame, shingles: DataFrame, percent: int) -> DataFra
     ``open`` counts a member's shingles that some other component has too. No
     partner can share more than those, and none has fewer than ``fewest`` shingles.
     """
-    members = members.checkpoint()
     owners = members.select("rep", "component").distinct().join(shingles, "rep")
     each = owners.select("rep", "component", F.explode("shingles").alias("s"))
     common = (each.groupBy("s").agg(F.min("component").alias("low"), F.max("component").alias("high"))

@@ -124,13 +124,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     _find_segments(docs, length).write.parquet(folder)
     segments = spark.read.parquet(folder)
 
+    # Most places occur once; their segments have nothing to meet and go no further.
+    places = (segments.groupBy("place").agg(F.count("*").alias("held"), F.min("content").alias("low"), F.max("content").alias("high"),
+                                            F.max("inner").alias("inner"))
+              .where("held > 1 OR inner").select("place", (F.col("low") != F.col("high")).alias("meets")))
+    segments = segments.join(places, "place").checkpoint()
     same = ["place", "content", "n"]
-    kinds = segments.groupBy(*same).agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("at"), F.max("inner").alias("inner")).checkpoint()
-    mixed = (kinds.groupBy("place").agg(F.min(F.struct("content", "n")).alias("low"), F.max(F.struct("content", "n")).alias("high"))
-             .where("low <> high").select("place"))
+    kinds = segments.groupBy(*same, "meets", "inner").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("at"))
     # Apart from segments that meet others, those that may repeat strings of their own are sorted.
-    wanted = (kinds.join(mixed.withColumn("meets", F.lit(True)), "place", "left").where("meets OR (inner AND times = 1)")
-              .select(*same, "at.row", "at.start").checkpoint())
+    wanted = kinds.where("meets OR (inner AND times = 1)").select(*same, "at.row", "at.start").checkpoint()
     volume = wanted.agg(F.sum(F.col("n").cast("long") + length)).first()[0] or 0
     partly = _common_strings(_cut(docs, wanted, length), int(volume // TASK_BYTES) + 1, length)
     wholly = kinds.where("times > 1").select(*same, F.lit(0).alias("first"), F.col("n").alias("end"))

@@ -75,8 +75,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFra
     items = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = volume // BROADCAST_BYTES + 1
-    # Rows are told apart by their place in the scan, so that equal ids are no matter.
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    # Repeated ids are no matter: rows are told apart by id and text, and equal rows have equal results.
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
     passes = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
@@ -86,10 +86,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFra
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)
-    return (found.groupBy("row", "doc_id", "n_words")
+    found = (found.groupBy("row", "n_words")
             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-            .withColumn("spans", _merged("spans")).drop("row"))
+            .withColumn("spans", _merged("spans")))
+    return docs.select("row", "doc_id").join(found, "row").select("doc_id", "n_words", "spans", "items")
 
 
 def _merged(spans: str):

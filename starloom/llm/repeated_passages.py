@@ -118,8 +118,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     into another text. Null counts as empty.
     """
     spark = docs.sparkSession
-    # Rows are told apart by their place in the scan, so that equal ids are no matter.
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    # Repeated ids are no matter: rows are told apart by id and text, and equal rows have equal results.
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text")
     folder = join_path(checkpoint_dir(spark), f"segments-{uuid.uuid4().hex}")
     _find_segments(docs, length).write.parquet(folder)
     segments = spark.read.parquet(folder)

@@ -29,21 +29,20 @@ class Linear:
     """Logistic regression on the presence of chosen features and on a few plain numbers."""
 
     def fit(self, rows: list[np.ndarray], extra: np.ndarray, y: np.ndarray) -> Linear:
-        flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         yes, no = max(1, y.sum()), max(1, (1 - y).sum())
-        there = np.bincount(flat, minlength=FEATURES)
-        with_yes = np.bincount(flat, weights=y[owner], minlength=FEATURES)
+        there, with_yes = _document_counts(rows), _document_counts([r for r, mark in zip(rows, y) if mark])
         a, b = with_yes / yes, (there - with_yes) / no
         share = np.clip(there / len(rows), 0.5 / len(rows), 1 - 0.5 / len(rows))
         gap = np.abs(a - b) / np.sqrt(share * (1 - share) * (1 / yes + 1 / no))
         chosen = np.argsort(-gap, kind="stable")[:CHOSEN]
         chosen = chosen[gap[chosen] > CHANCE]
+        self.chosen = len(chosen)
         self.place = np.full(FEATURES, -1, np.int32)
         self.place[chosen] = np.arange(len(chosen))
-        x = np.zeros((len(rows), CHOSEN + extra.shape[1] + 1), np.float32)
-        at = self.place[flat]
-        x[owner[at >= 0], at[at >= 0]] = 1
-        x[:, CHOSEN:-1], x[:, -1] = extra, 1
+        x = np.zeros((len(rows), len(chosen) + extra.shape[1] + 1), np.float32)
+        for i, at in enumerate(self.place[r] for r in rows):
+            x[i, at[at >= 0]] = 1
+        x[:, len(chosen) : -1], x[:, -1] = extra, 1
         self.weights = self._descend(x, y)
         return self
 
@@ -60,7 +59,7 @@ class Linear:
 
     def predict(self, rows: list[np.ndarray], extra: np.ndarray) -> np.ndarray:
         sums = [self.weights[at[at >= 0]].sum() for at in (self.place[r] for r in rows)]
-        return _sigmoid(np.array(sums) + extra @ self.weights[CHOSEN:-1] + self.weights[-1])
+        return _sigmoid(np.array(sums) + extra @ self.weights[self.chosen : -1] + self.weights[-1])
 
 
 class Chain:
@@ -87,6 +86,14 @@ class Chain:
         return seen
 
 
+def _document_counts(rows: list[np.ndarray]) -> np.ndarray:
+    """Number of documents with each feature, counted a few documents at a time."""
+    total = np.zeros(FEATURES, np.int64)
+    for i in range(0, len(rows), 500):
+        total += np.bincount(np.concatenate(rows[i : i + 500]), minlength=FEATURES)
+    return total
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

@@ -164,34 +164,43 @@ def ensure_cards(wh: Warehouse) -> None:
 
 
 # ----------------------------------------------------------------------------- daily run
-def _fact_for(wh: Warehouse, days: list[str] | None) -> DataFrame:
+def _fact_for(wh: Warehouse, landed_cards: DataFrame, days: list[str] | None) -> DataFrame:
+    """Price facts of ``days``; cards are matched on the landed values, which no column width has cut."""
     leaves = wh.read(NS, "staging_prices")
     if days is not None:
         leaves = leaves.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
-    cards = wh.read(NS, "staging_cards").select("id", "lang", "name", "collector_number", "set")
+    cards = landed_cards.select("id", "lang", "name", "collector_number", "set")
     fact = c.prices_fact(leaves, c.crosswalk(wh.read(NS, "staging_prints"), cards))
     return fact.select(*[col.split()[0] for col in FACT_SCHEMA.split(", ")])
 
 
-def prepare_snapshot(wh: Warehouse, tables: dict[str, DataFrame], landing: str, snapshot_date: str,
-                     steps: StepLog) -> None:
-    """Land, flatten, stage and rebuild the dimensions for one snapshot date."""
+def staged_snapshot(wh: Warehouse) -> str | None:
+    """The snapshot date that all staging tables and dimensions hold, if they hold one."""
+    found = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.db(NS)}.staging_cards").where("key = 'snapshot_date'").first()
+    return found["value"] if found else None
+
+
+def prepare_snapshot(wh: Warehouse, tables: dict[str, DataFrame], landing: str, snapshot_date: str) -> DataFrame:
+    """Land, flatten, stage and rebuild the dimensions for one snapshot date; returns the landed cards.
+
+    Staging is shared by all snapshots. It is tagged with its snapshot once
+    complete, and replacing its first table removes the tag, so a run never
+    reads what another snapshot or an interrupted run has left.
+    """
     spark = wh.spark
     cards_path = land_cards(tables["card_catalogue"], landing, snapshot_date)
     prints_path, prices_path = land_flat_feeds(tables["printings_feed"], tables["price_feed"], landing, snapshot_date)
-    steps.run("stage_cards", lambda: stage_cards_table(
-        wh, read_landed_cards(spark, cards_path, tables["card_catalogue"].schema)))
-    steps.run("stage_prints", lambda: stage_prints(wh, prints_path))
-    steps.run("stage_prices", lambda: stage_prices(wh, prices_path))
-
-    def dims():
-        staged = wh.read(NS, "staging_cards")
+    landed = read_landed_cards(spark, cards_path, tables["card_catalogue"].schema)
+    if staged_snapshot(wh) != snapshot_date:
+        staged = stage_cards_table(wh, landed)
+        stage_prints(wh, prints_path)
+        stage_prices(wh, prices_path)
         wh.replace(NS, "cards", c.dim_cards(staged))
         wh.replace(NS, "sets", c.dim_sets(staged))
-        wh.replace(NS, "artists", c.dim_card_artists(
-            staged.withColumn("artist_ids", F.from_json("artist_ids", "array<string>"))))
+        wh.replace(NS, "artists", c.dim_card_artists(landed))
         wh.replace(NS, "time", c.dim_price_dates(wh.read(NS, "staging_prices")))
-    steps.run("dimensions", dims)
+        spark.sql(f"ALTER TABLE {wh.db(NS)}.staging_cards SET TBLPROPERTIES ('snapshot_date' = '{snapshot_date}')")
+    return landed
 
 
 def card_checks(wh: Warehouse, day: str, raise_on_failure: bool = True) -> DataFrame:
@@ -210,10 +219,9 @@ def run_daily(wh: Warehouse, tables: dict[str, DataFrame], day: str, snapshot_da
     the run. Returns the fact rows of ``day``.
     """
     ensure_cards(wh)
-    steps = StepLog(wh.spark, join_path(run_root, "_steps", f"snapshot_date={snapshot_date}"))
-    prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date, steps)
+    landed = prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date)
     day_steps = StepLog(wh.spark, join_path(run_root, "_steps", f"snapshot_date={snapshot_date}", f"dt={day}"))
-    day_steps.run("fact", lambda: wh.replace_partition(NS, "prices", _fact_for(wh, [day]), "dt", day))
+    day_steps.run("fact", lambda: wh.replace_partition(NS, "prices", _fact_for(wh, landed, [day]), "dt", day))
     day_steps.run("checks", lambda: card_checks(wh, day))
     return read_day(wh, day)
 
@@ -258,11 +266,11 @@ def backfill(wh: Warehouse, tables: dict[str, DataFrame], snapshot_date: str, ru
     """
     ensure_cards(wh)
     steps = StepLog(wh.spark, join_path(run_root, "_steps", f"snapshot_date={snapshot_date}"))
-    prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date, steps)
+    landed = prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date)
     days = [r.dt.isoformat() for r in wh.read(NS, "staging_prices").select("dt").distinct().collect()]
     pending = [d for d in days if not StepLog(wh.spark, join_path(steps.root, f"dt={d}")).done("fact")]
     if pending:
-        load_all_days(wh, _fact_for(wh, pending))
+        load_all_days(wh, _fact_for(wh, landed, pending))
         for d in pending:
             create_marker(wh.spark, join_path(steps.root, f"dt={d}", "fact.done"))
     return wh.read(NS, "prices").select(*c.FACT_COLUMNS)

@@ -110,7 +110,8 @@ def top_prices_enriched(spark: SparkSession, base_dir: str, online_paper: str =
     # The report ends in a DISTINCT over its own columns, so the card rows it needs
     # (id, name, language, set and artist list) can come straight from staging:
     # duplicates collapse there, and the other staged columns are never computed.
-    card_rows = c.stage_cards(cat).select(F.col("id").alias("card_id"), F.col("name").alias("card_name"),
+    # Only the first artist id is asked for, and one id always fits its staging column.
+    card_rows = c.stage_cards(cat.withColumn("artist_ids", F.slice("artist_ids", 1, 1))).select(F.col("id").alias("card_id"), F.col("name").alias("card_name"),
                                           F.col("lang").alias("card_lang"), "set_id", "artist_ids")
     return c.top_prices_enriched(fact, card_rows, c.dim_sets(cat), c.dim_card_artists(cat), None,
                                  online_paper, price_type, k)

@@ -105,15 +105,16 @@ class Warehouse:
                 reads_target: bool = False) -> None:
         """Replace a table's contents in one write.
 
-        ``reads_target`` says ``df`` was computed from this table; it is then
-        checkpointed first, so the new contents are complete before the old go.
+        The new contents of an existing table are checkpointed first, so a load
+        that fails leaves the old ones as they were. ``reads_target`` says ``df``
+        was computed from this table.
         ``bucket_by``/``sort_by`` cluster rows by one key and order them by another,
         so later joins and lookups on the bucket key need no shuffle. Partitioned,
         unbucketed writes are rebalanced on the partition columns first, so each
         partition folder gets a few right-sized files instead of one per task.
         """
         self.create_namespace(namespace)
-        if reads_target:
+        if reads_target or self.exists(namespace, table):
             df = self.cut_lineage(df)
         if partition_by and not bucket_by:
             df = df.hint("rebalance", *partition_by)
@@ -142,12 +143,14 @@ class Warehouse:
         """Replace the rows of one partition value; other partitions stay untouched.
 
         A static ``INSERT OVERWRITE ... PARTITION`` clears the partition even when
-        ``df`` has no rows for it, so an empty batch leaves that value empty.
+        ``df`` has no rows for it, so an empty batch leaves that value empty. The
+        rows are checkpointed first: when they can't be made, the old ones stay.
         """
         self.require(namespace, table)
         target = f"{self.db(namespace)}.{table}"
         cols = [c for c in self.read(namespace, table).columns if c != column]
         rows = df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType)).select(*cols)
+        rows = self.cut_lineage(rows)
         select_list = ", ".join(f"`{c}`" for c in cols)
         self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (`{column}` = '{value}') "
                        f"SELECT {select_list} FROM {{rows}}", rows=rows)

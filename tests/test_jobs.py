@@ -88,6 +88,39 @@ def test_daily_runs_keep_other_days(spark, scratch, data_dir):
     assert d1 == d1_again
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["day"]}, {"bucket_by": ["n"], "buckets": 2}])
+def test_failed_load_leaves_the_old_rows(spark, scratch, layout):
+    wh = _wh(spark, scratch)
+    wh.replace("music", "kept", spark.createDataFrame([(1, "a")], "n int, day string"), **layout)
+    broken = spark.range(3).select(F.col("id").cast("int").alias("n"), F.raise_error(F.lit("broken feed")).cast("string").alias("day"))
+    with pytest.raises(Exception, match="broken feed"):
+        wh.replace("music", "kept", broken, **layout)
+    if "partition_by" in layout:
+        with pytest.raises(Exception, match="broken feed"):
+            wh.replace_partition("music", "kept", broken, "day", "a")
+    assert [tuple(r) for r in wh.read("music", "kept").select("n", "day").collect()] == [(1, "a")]
+
+
+def test_each_run_uses_its_own_snapshot_and_uncut_card_values(spark, scratch, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    tables = {t: read_table(spark, base, t) for t in ("card_catalogue", "printings_feed", "price_feed")}
+    # A made-up name longer than its staging column, and more artists than the column for their ids holds.
+    ids = F.array(*[F.lit(f"00000000-0000-0000-0000-00000000000{i}") for i in range(8)])
+    long_name = F.concat("name", F.lit("x" * 300))
+    tables["card_catalogue"] = tables["card_catalogue"].withColumns({"artist_ids": ids, "artist": F.lit("Ann & Bob & Cy"), "name": long_name})
+    renamed = F.transform("cards", lambda x: F.struct(x["uuid"].alias("uuid"), F.concat(x["name"], F.lit("x" * 300)).alias("name"), x["number"].alias("number")))
+    tables["printings_feed"] = tables["printings_feed"].withColumn("cards", renamed)
+    later = tables | {"price_feed": tables["price_feed"].limit(1)}
+    expected = cards.prices_fact(cards.price_leaves(tables["price_feed"]),
+                                 cards.crosswalk(cards.printings(tables["printings_feed"]), tables["card_catalogue"]))
+    wh = _wh(spark, scratch)
+    card_jobs.run_daily(wh, tables, "2024-03-10", "2024-03-30", scratch)
+    card_jobs.prepare_snapshot(wh, later, os.path.join(scratch, "landing"), "2024-03-31")
+    found = card_jobs.run_daily(wh, tables, "2024-03-12", "2024-03-30", scratch)
+    assert found.count() == expected.where("dt = DATE'2024-03-12'").count() > 0
+    assert wh.read(card_jobs.NS, "artists").count() == 3
+
+
 def test_first_seen_rerun_adds_no_dimension_copies(spark, scratch, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     cat, log = read_table(spark, base, "song_catalogue"), read_table(spark, base, "play_log")

@@ -44,9 +44,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     members = sets.where(F.size("bands") > 0).select("rep", "n", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
-    members = members.join(shared.select("bucket"), "bucket").checkpoint()
-    wanted = members.select(F.col("rep").alias("doc_id")).distinct()
+    shared = members.groupBy("bucket").agg(F.min("rep").alias("low"), F.max("rep").alias("high"),
+                                           F.count("*").alias("held")).where("low < high")
+    members = members.join(shared.select("bucket", "held"), "bucket").checkpoint()
+    met = members.groupBy("rep").agg(F.sum("held").alias("met"))
+    members = members.drop("held").join(met, "rep")
+    wanted = met.select(F.col("rep").alias("doc_id"))
     shingles = _shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), shingle_words)
     links = _linked(members, shingles.dropDuplicates(["rep"]).checkpoint(), percent)
 
@@ -59,14 +62,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 
 def _linked(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Components over all links between members of a common bucket."""
+    """Components over all links between members of a common bucket.
+
+    A centre is the member that has ``met`` the most others: at first over all its
+    buckets, which in a group of edited copies finds the text nearest to the
+    original, and later those in its bucket that it may still link to.
+    """
     links, points = None, 1
     members = members.withColumns({"component": F.col("rep"), "open": F.col("n")})
     shared = F.least("open", "c.open")
     while True:
         point = F.pmod(F.xxhash64("rep"), F.lit(points))
         centres = members.groupBy("bucket", point.alias("point")).agg(
-            F.min_by(F.struct("rep", "component", "n", "open"), "rep").alias("c")).select("bucket", "c")
+            F.min_by(F.struct("rep", "component", "n", "open"), F.struct(-F.col("met"), "rep")).alias("c")).select("bucket", "c")
         stars = (members.join(centres, "bucket")
                  .where((F.col("component") != F.col("c.component"))
                         & (100 * shared >= percent * (F.col("n") + F.col("c.n") - shared)))
@@ -77,34 +85,41 @@ def _linked(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
         rest = (members.drop("component").join(centres.select("bucket", F.col("c.rep").alias("rep")), ["bucket", "rep"], "anti")
                 .join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                 .withColumn("component", F.coalesce("component", "rep")))
-        members = _in_doubt(rest).checkpoint()
+        members = _in_doubt(rest, percent).checkpoint()
         shingles = shingles.join(members.select("rep").distinct(), "rep").checkpoint()
-        members = _in_doubt(_reachable(members, shingles, percent)).checkpoint()
+        members = _in_doubt(_opened(members, shingles), percent).checkpoint()
         if members.isEmpty():
             return labels
         points *= GROWTH
 
 
-def _in_doubt(members: DataFrame) -> DataFrame:
-    """Members of buckets that still hold more than one component."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.min("n").alias("fewest")).where("low < high")
-    return members.drop("fewest").join(mixed.select("bucket", "fewest"), "bucket")
+def _in_doubt(members: DataFrame, percent: int) -> DataFrame:
+    """Members that may still link to another component of their bucket; ``met`` counts such partners.
+
+    Two members share at most the smaller of their ``open`` counts. Partners are
+    looked up by kind, one for each pair of ``n`` and ``open`` in a bucket, so the
+    list beside a member follows the variety of sizes and not the number of members.
+    """
+    kinds = (members.groupBy("bucket", "n", "open")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+             .groupBy("bucket").agg(F.collect_list(F.struct("n", "open", "low", "high", "size")).alias("kinds")))
 
+    def partners(total, kind):
+        common = F.least("open", kind["open"])
+        other = (kind["low"] != F.col("component")) | (kind["high"] != F.col("component"))
+        return total + F.when(other & (100 * common >= percent * (F.col("n") + kind["n"] - common)), kind["size"]).otherwise(0)
 
-def _reachable(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Drop members whose shingles rule out a link to another component.
+    return (members.join(kinds, "bucket").withColumn("met", F.aggregate("kinds", F.lit(0).cast("long"), partners))
+            .drop("kinds").where("met > 0"))
 
-    ``open`` counts a member's shingles that some other component has too. No
-    partner can share more than those, and none has fewer than ``fewest`` shingles.
-    """
+
+def _opened(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Set ``open`` to the number of a member's shingles that some other component has too."""
     owners = members.select("rep", "component").distinct().join(shingles, "rep")
     each = owners.select("rep", "component", F.explode("shingles").alias("s"))
     common = (each.groupBy("s").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low < high").select("s"))
-    opened = each.join(common, "s").groupBy("rep").agg(F.count("*").alias("open"))
-    united = F.col("n") - F.col("open") + F.greatest("open", "fewest")
-    return members.drop("open").join(opened, "rep").where(100 * F.col("open") >= percent * united)
+    return members.drop("open").join(each.join(common, "s").groupBy("rep").agg(F.count("*").alias("open")), "rep")
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import cleanse_frame, date_text, hash_key, json_array_get, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
-from starloom.functions.cleanse import spread_for_cpu
 from starloom.operators.nested import zip_explode
 from starloom.operators.pick import canonical_value
 
@@ -33,7 +32,7 @@ FACT_COLUMNS = ("prices_id", "card_id", "online_paper", "store", "price_type", "
 def _stores(price_feed: DataFrame) -> DataFrame:
     # Parsing the nested documents is the CPU-heavy step; a feed landed as fewer
     # files than cores is spread over them first (no shuffle otherwise).
-    doc = spread_for_cpu(price_feed.select("uuid", "prices")).select(
+    doc = price_feed.select("uuid", "prices").select(
         F.col("uuid").alias("card_id"), F.from_json("prices", _DOC_SCHEMA).alias("doc"))
     # explode_outer plus a null-key filter keeps the same rows as explode (map keys
     # are never null), but Spark infers no non-empty filter in front of it; that

@@ -14,7 +14,7 @@ from starloom.functions import (
     calendar_parts, cleanse_frame, epoch_millis, epoch_seconds, hash_key, is_weekday,
     timestamp_text, weekday_monday0, weekday_sunday0,
 )
-from starloom.operators.joins import join_case_insensitive, join_rounded, lookup_first_match, semi_match
+from starloom.operators.joins import join_case_insensitive, join_rounded, lookup_first_match
 from starloom.operators.pick import first_per_key, last_per_key
 
 PLAY_PAGE = "NextSong"
@@ -164,27 +164,19 @@ def listeners_by_artist_year(catalogue: DataFrame, play_log: DataFrame) -> DataF
                  F.count_distinct("sessionId", "itemInSession").alias("plays")))
 
 
-def listeners_by_artist_year_approx(catalogue: DataFrame, play_log: DataFrame, lg_config_k: int = 14,
-                                    exact_below: float = 32.0) -> DataFrame:
+def listeners_by_artist_year_approx(catalogue: DataFrame, play_log: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct listeners per artist and year from mergeable HLL sketches.
 
     Sketches are built per artist, year and day, then merged to the year, so a
     dashboard can store the day sketches and merge any range. With ``lg_config_k``
-    14 the relative standard error is about 0.8 %. Groups whose estimate is
-    below ``exact_below`` are recounted exactly from their own rows, so small
-    counts carry no estimation error.
+    14 the relative standard error is about 0.8 %.
     """
     m = matched_plays_ci(play_log, catalogue.where(F.col("artist_id").isNotNull()))
     m = m.select("artist_id", F.year(epoch_millis("ts")).cast("int").alias("year"),
                  F.to_date(epoch_millis("ts")).alias("day"), "userId")
     daily = m.groupBy("artist_id", "year", "day").agg(F.hll_sketch_agg("userId", lg_config_k).alias("sk"))
-    yearly = (daily.groupBy("artist_id", "year").agg(F.hll_union_agg("sk").alias("sk"))
-              .select("artist_id", "year", F.hll_sketch_estimate("sk").cast("double").alias("est")))
-    small = yearly.where(F.col("est") < F.lit(exact_below)).select("artist_id", "year")
-    exact = (semi_match(m, small, ["artist_id", "year"]).groupBy("artist_id", "year")
-             .agg(F.count_distinct("userId").cast("double").alias("exact")))
-    return (yearly.join(exact, ["artist_id", "year"], "left")
-            .select("artist_id", "year", F.coalesce("exact", "est").alias("nunique_users_est")))
+    return (daily.groupBy("artist_id", "year").agg(F.hll_union_agg("sk").alias("sk"))
+            .select("artist_id", "year", F.hll_sketch_estimate("sk").cast("double").alias("nunique_users_est")))
 
 
 def songs_by_artist(catalogue: DataFrame, name_lower: str) -> DataFrame:

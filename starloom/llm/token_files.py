@@ -60,9 +60,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     Documents go out in ascending ``doc_id`` order, each followed by ``end_id``;
     a null text has that id only. The folder holds Parquet files whose rows are
-    blocks of about half a million ids, coded by ``token_coder`` and readable on
-    their own: ``part`` and ``begin`` place a block, ``doc_ids`` and ``sizes``
-    cut it into documents, ``ids`` is its coded content with a checksum.
+    whole documents of up to half a million ids together, readable on their own:
+    ``part`` and ``begin`` place a row, ``doc_ids`` and ``sizes`` cut it into
+    documents, ``ids`` is its content in blocks coded by ``token_coder``, each
+    with a checksum. A longer document has a row for itself, of several blocks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -73,9 +74,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def code(batches):
         part, begin, doc_ids, runs, held = TaskContext.get().partitionId(), 0, [], [], 0
 
-        def block():
-            sizes = [len(r) // 4 for r in runs]
-            coded = encode_block(np.frombuffer(b"".join(runs), "<u4"), size)
+        def row():
+            sizes, ids = [len(r) // 4 for r in runs], np.frombuffer(b"".join(runs), "<u4")
+            coded = [encode_block(ids[at : at + BLOCK_IDS], size) for at in range(0, held, BLOCK_IDS)]
             return pa.RecordBatch.from_pylist(
                 [{"part": part, "begin": begin, "n_ids": held, "doc_ids": doc_ids, "sizes": sizes, "ids": coded}], schema=schema)
 
@@ -83,19 +84,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             for first, last, _, _ in tx.text_slices(batch.column("text")):
                 texts = [t or "" for t in batch.column("text")[first:last].to_pylist()]
                 for doc_id, ids in zip(batch.column("doc_id")[first:last].to_pylist(), tokenizer.value.encode(texts)):
+                    more = len(ids) // 4 + 1
+                    if runs and held + more > BLOCK_IDS:
+                        yield row()
+                        begin, doc_ids, runs, held = begin + held, [], [], 0
                     doc_ids.append(doc_id)
                     runs.append(ids + end)
-                    held += len(runs[-1]) // 4
-                    if held >= BLOCK_IDS:
-                        yield block()
-                        begin, doc_ids, runs, held = begin + held, [], [], 0
+                    held += more
         if runs:
-            yield block()
+            yield row()
 
     schema = pa.schema([("part", pa.int32()), ("begin", pa.int64()), ("n_ids", pa.int64()),
-                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
+                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.list_(pa.binary()))])
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (ordered.mapInArrow(code, "part int, begin long, n_ids long, doc_ids array<long>, sizes array<long>, ids binary")
+    (ordered.mapInArrow(code, "part int, begin long, n_ids long, doc_ids array<long>, sizes array<long>, ids array<binary>")
      .write.option("compression", "uncompressed").parquet(folder))
 
 
@@ -114,7 +116,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids = decode_block(row["ids"]).astype("<u4").tobytes()
+                ids = b"".join([decode_block(b).astype("<u4").tobytes() for b in row["ids"]])
                 ends = np.cumsum(row["sizes"], dtype=np.int64)
                 starts = ends - row["sizes"]
                 runs = [ids[4 * a : 4 * b] for a, b in zip(starts, ends)]

@@ -172,6 +172,18 @@ def test_token_files(spark, docs, scratch):
     assert rows(token_files.read_token_files(spark, scratch + "/tokens"), "start", "ids") == expected
 
 
+def test_token_files_hold_a_long_repetitive_text(spark, scratch):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up text of three million ids; the words near its end occur nowhere before.
+    text = " the" * 3_000_000 + "".join(f" {w} the the the the" for w in LONG.split() + BASE.split())
+    table = spark.createDataFrame([(1, "before"), (2, text), (3, "after")], "doc_id long, text string")
+    token_files.write_token_files(table, file, scratch + "/tokens")
+    library = Tokenizer.from_file(file)
+    expected = {i: np.array([*library.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes() for i, t in table.collect()}
+    found = rows(token_files.read_token_files(spark, scratch + "/tokens"), "ids")
+    assert all(found[i][0] == ids for i, ids in expected.items())
+
+
 def test_token_coder_round_trip_and_damage():
     random_ = np.random.default_rng(1)
     for n in (0, 1, 513, 70_000):

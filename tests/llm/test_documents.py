@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -235,3 +236,16 @@ def test_pseudo_likelihood_prefers_text_in_order(spark, docs, empty):
     assert found[101] == (0, None) and found[100][0] == 300
     assert found[100][1] < min(found[i][1] for i in range(60))
     assert pseudo_likelihood.score_documents(empty, lexicon, pseudo_likelihood.Network.start()).count() == 0
+
+
+def test_pseudo_likelihood_learns_from_every_word(spark, monkeypatch):
+    seen, learn = [], pseudo_likelihood.Network.learn
+    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, around, target, rate: (seen.append(len(target)), learn(self, around, target, rate)))
+    table = spark.createDataFrame([(1, "one two three"), (2, "four"), (3, BASE)], "doc_id long, text string")
+    # Tasks run in the test's own process here, so that their steps can be counted.
+    def in_process(self, function, schema):
+        return spark.createDataFrame(pa.Table.from_batches(function(self.toArrow().to_batches())))
+    lexicon = pseudo_likelihood.build_lexicon(table)
+    monkeypatch.setattr(type(table), "mapInArrow", in_process)
+    pseudo_likelihood.train_network(table, lexicon)
+    assert sum(seen) == pseudo_likelihood.ROUNDS * (3 + 1 + 90)

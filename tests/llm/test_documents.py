@@ -240,7 +240,7 @@ def test_pseudo_likelihood_prefers_text_in_order(spark, docs, empty):
 
 def test_pseudo_likelihood_learns_from_every_word(spark, monkeypatch):
     seen, learn = [], pseudo_likelihood.Network.learn
-    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, around, target, rate: (seen.append(len(target)), learn(self, around, target, rate)))
+    monkeypatch.setattr(pseudo_likelihood.Network, "learn", lambda self, around, target, rate: seen.append(len(target)) or learn(self, around, target, rate))
     table = spark.createDataFrame([(1, "one two three"), (2, "four"), (3, BASE)], "doc_id long, text string")
     # Tasks run in the test's own process here, so that their steps can be counted.
     def in_process(self, function, schema):
@@ -249,3 +249,13 @@ def test_pseudo_likelihood_learns_from_every_word(spark, monkeypatch):
     monkeypatch.setattr(type(table), "mapInArrow", in_process)
     pseudo_likelihood.train_network(table, lexicon)
     assert sum(seen) == pseudo_likelihood.ROUNDS * (3 + 1 + 90)
+
+
+def test_pseudo_likelihood_counts_every_word_exactly(spark):
+    # Made-up words: more than any fixed table of a quarter of a million could keep apart.
+    table = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 99), k -> concat('w', id * 100 + k, 'x')), 'the', 'the') AS text")
+    lexicon = pseudo_likelihood.build_lexicon(table)
+    assert lexicon.others.count() == 300_000 and lexicon.others.where("n != 1").count() == 0
+    assert len(lexicon.vocabulary.hashes) == 1
+    more = spark.createDataFrame([(1, " ".join(f"common{i}" for i in range(500) for _ in range(200)))], "doc_id long, text string")
+    assert len(pseudo_likelihood.build_lexicon(more).vocabulary.hashes) == 500

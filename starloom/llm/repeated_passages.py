@@ -4,11 +4,14 @@ Every string of the given length has a smallest hash among its short parts, so
 equal strings agree on it. Neighbouring strings with one such hash form a
 segment, and segments with the same hash are brought together: equal segments
 repeat as a whole, and where different ones meet, an induced suffix sort finds
-the strings they have in common. Text that shares no hash is never moved.
+the strings they have in common. Where too much text shares one hash for a
+single task, each string is counted by its digest instead. Text that shares no
+hash is never moved.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 import numpy as np
@@ -22,8 +25,10 @@ from starloom.session import checkpoint_dir, join_path
 
 # Bytes whose hash places a string; any string that long fixes its own.
 PART = 32
-# Text that one sorting task should get.
+# Text that one sorting task should get, and the most that it gets from one place.
 TASK_BYTES = 6 << 20
+# Digests that a task holds before it passes them on.
+DIGESTS = 1 << 16
 BETWEEN = np.array([254], np.uint8)
 
 
@@ -108,6 +113,38 @@ def _common_strings(segments: DataFrame, tasks: int, length: int) -> DataFrame:
     return segments.repartition(tasks, "place").mapInArrow(sort, "place long, content long, n int, first int, end int")
 
 
+def _counted_strings(segments: DataFrame, length: int) -> DataFrame:
+    """The same runs as from ``_common_strings``, with the strings of one place spread over all tasks.
+
+    Strings count as equal if their SHA-256 digests are.
+    """
+    def digest(batches):
+        for batch in batches:
+            owner, start, digests = [], [], []
+            for i, (n, text) in enumerate(zip(batch.column("n").to_pylist(), batch.column("bytes"))):
+                text = memoryview(text.as_py())
+                for at in range(n):
+                    owner.append(i)
+                    start.append(at)
+                    digests.append(hashlib.sha256(text[at : at + length]).digest())
+                    if len(owner) == DIGESTS:
+                        yield rows(batch, owner, start, digests)
+                        owner, start, digests = [], [], []
+            yield rows(batch, owner, start, digests)
+
+    def rows(batch, owner, start, digests):
+        held = [batch.column(name).take(pa.array(owner, pa.int64())) for name in same]
+        return pa.RecordBatch.from_arrays([*held, pa.array(start, pa.int32()), pa.array(digests, pa.binary())], [*same, "at", "digest"])
+
+    same = ["place", "content", "n"]
+    strings = segments.mapInArrow(digest, "place long, content long, n int, at int, digest binary")
+    repeated = strings.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest")
+    # Neighbouring starts differ from their positions in the sorted list by the same number.
+    return (strings.join(repeated, "digest").groupBy(*same).agg(F.sort_array(F.collect_list("at")).alias("starts"))
+            .select(*same, F.posexplode("starts").alias("i", "at"))
+            .groupBy(*same, (F.col("at") - F.col("i")).alias("run")).agg(F.min("at").alias("first"), (F.max("at") + 1).alias("end")).drop("run"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     """Return ``doc_id, n_bytes, spans, kept`` for every row of ``docs (doc_id, text)``.
 
@@ -133,8 +170,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     kinds = segments.groupBy(*same, "meets", "inner").agg(F.count("*").alias("times"), F.min(F.struct("row", "start")).alias("at"))
     # Apart from segments that meet others, those that may repeat strings of their own are sorted.
     wanted = kinds.where("meets OR (inner AND times = 1)").select(*same, "at.row", "at.start").checkpoint()
-    volume = wanted.agg(F.sum(F.col("n").cast("long") + length)).first()[0] or 0
-    partly = _common_strings(_cut(docs, wanted, length), int(volume // TASK_BYTES) + 1, length)
+    volumes = wanted.groupBy("place").agg(F.sum(F.col("n").cast("long") + length).alias("volume"))
+    # At most one place for each TASK_BYTES of text.
+    crowded, volume = volumes.agg(F.collect_list(F.when(F.col("volume") > TASK_BYTES, F.col("place"))),
+                                  F.sum(F.when(F.col("volume") <= TASK_BYTES, F.col("volume")))).first()
+    partly = _common_strings(_cut(docs, wanted.where(~F.col("place").isin(crowded)), length), int((volume or 0) // TASK_BYTES) + 1, length)
+    if crowded:
+        partly = partly.union(_counted_strings(_cut(docs, wanted.where(F.col("place").isin(crowded)), length), length))
     wholly = kinds.where("times > 1").select(*same, F.lit(0).alias("first"), F.col("n").alias("end"))
     found = wholly.union(partly.join(wholly.select(*same), same, "anti"))
     spans = (segments.join(found, same)

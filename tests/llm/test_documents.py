@@ -140,6 +140,26 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_in_crowded_places(spark, docs, monkeypatch):
+    # Made-up texts: one phrase in all, too short to repeat by itself, and a longer one in some.
+    random_, phrase = random.Random(6), LONG[:150]
+    noise = lambda: "".join(random_.choice("abcdefgh ") for _ in range(300))
+    common = spark.createDataFrame([(1000 + i, noise() + phrase + (LONG[150:230] if i % 3 == 0 else "") + noise()) for i in range(60)], "doc_id long, text string")
+    table = docs.select("doc_id", "text").union(common)
+    expected = rows(repeated_passages.drop_repeated_passages(table), "n_bytes", "spans", "kept")
+    assert sum(len(expected[1000 + i][1]) for i in range(60)) == 20
+    sort, largest = repeated_passages._common_strings, []
+
+    def sort_few(segments, tasks, length):
+        largest.extend(r[0] for r in segments.groupBy("place").agg({"n": "sum"}).agg({"sum(n)": "max"}).collect())
+        return sort(segments, tasks, length)
+
+    monkeypatch.setattr(repeated_passages, "TASK_BYTES", 1000)
+    monkeypatch.setattr(repeated_passages, "_common_strings", sort_few)
+    assert rows(repeated_passages.drop_repeated_passages(table), "n_bytes", "spans", "kept") == expected
+    assert (largest[0] or 0) <= 1000
+
+
 def test_induced_sort_finds_repeats_with_queues_on_disk():
     random_ = np.random.default_rng(0)
     for _ in range(300):

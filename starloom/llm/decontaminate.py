@@ -69,10 +69,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFra
     is a window; an item of fewer words, but not none, is one window. ``spans``
     holds the sorted, merged ranges of document words (``first`` and ``last``,
     from 0) inside any occurrence of a window, ``items`` the sorted ids, as
-    strings, of items with such windows. Null texts and an empty benchmark give
-    no hits. Windows found by hash are confirmed word for word.
+    strings, of items with such windows. An item without an id counts for
+    ``spans`` only. Null texts and an empty benchmark give no hits. Windows found
+    by hash are confirmed word for word.
     """
-    items = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
+    items = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = volume // BROADCAST_BYTES + 1
     # Repeated ids are no matter: rows are told apart by id and text, and equal rows have equal results.
@@ -127,7 +128,7 @@ def _scan(docs: DataFrame, items: list[tuple[str, str]], size: int) -> DataFrame
                                 rows[row][1].update(held)
                 for found, held in rows:
                     spans.append([{"first": a, "last": b} for a, b in merge(found)])
-                    owners.append(sorted(held))
+                    owners.append(sorted(held - {None}))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(np.concatenate([*n_words, np.empty(0, np.int64)])),
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),

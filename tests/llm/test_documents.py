@@ -113,6 +113,15 @@ def test_benchmark_hits(spark, docs, empty, monkeypatch, broadcast):
     assert decontaminate.benchmark_hits(empty, table).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [8 << 20, 10])
+def test_benchmark_items_without_an_id_are_hit(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", broadcast)
+    table = spark.createDataFrame([(None, "lazy dog"), ("7", "quick brown"), (None, None)], "item_id string, text string")
+    texts = spark.createDataFrame([(1, "a lazy dog"), (2, "the quick brown lazy dog")], "doc_id long, text string")
+    found = decontaminate.judged(decontaminate.benchmark_hits(texts, table))
+    assert rows(found, "n_hit", "items", "contaminated") == {1: (2, [], True), 2: (4, ["7"], True)}
+
+
 def test_repeated_lines(docs, empty):
     key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
     holder = {}

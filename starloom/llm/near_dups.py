@@ -40,7 +40,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     ``(1 - (percent / 100) ** rows) ** bands``: 6e-11 at 85 percent.
     """
     checkpoint_dir(docs.sparkSession)
-    signed = _signatures(docs, shingle_words, bands, rows).checkpoint()
+    signed = _signatures(docs, shingle_words, percent, bands, rows).checkpoint()
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
     members = sets.where(F.size("bands") > 0).select("rep", "n", F.explode("bands").alias("bucket"))
@@ -155,7 +155,7 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, "rep long, shingles array<long>")
 
 
-def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
+def _signatures(docs: DataFrame, size: int, percent: int, bands: int, rows: int) -> DataFrame:
     """Set size, a 128-bit digest of the set and the band keys of every document.
 
     Sets so small that only equal ones can reach the threshold need no bands.
@@ -174,7 +174,8 @@ def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
                 out["a"].append(int(scrambled.sum().view(np.int64)) if len(shingles) else None)
                 out["b"].append(int(tx.mix(scrambled).sum().view(np.int64)) if len(shingles) else None)
                 keys = []
-                if len(shingles) > 3:
+                # The most similar other set has one shingle more.
+                if len(shingles) and 100 * len(shingles) >= percent * (len(shingles) + 1):
                     signature = _densified(scrambled, edges, order)
                     keys = (tx.run_hashes(signature, starts, starts + rows) + starts.astype(np.uint64)).view(np.int64)
                 out["bands"].append(keys)

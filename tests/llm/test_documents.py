@@ -72,6 +72,13 @@ def test_near_duplicates(docs, empty, size, percent):
     assert near_dups.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_few_shingles(spark):
+    table = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e f"), (3, "v w x y z")], "doc_id long, text string")
+    for percent, component in ((75, 1), (76, 2)):
+        found = rows(near_dups.near_duplicates(table, 3, percent), "n_shingles", "component_id")
+        assert found == {1: (3, 1), 2: (4, component), 3: (3, 3)}
+
+
 def test_exact_duplicates_across_and_within_batches(docs, empty):
     groups = collections.defaultdict(list)
     for i, t in by_id().items():

@@ -237,25 +237,6 @@ def replace_price_day(wh: Warehouse, batch: DataFrame, day: str) -> DataFrame:
     return wh.read(NS, "prices").select(*c.FACT_COLUMNS)
 
 
-def load_all_days(wh: Warehouse, facts: DataFrame) -> None:
-    """Replace every day present in ``facts`` (dynamic partition overwrite); other days stay.
-
-    Rows are rebalanced on the day first: each day folder gets a few right-sized
-    files, and adaptive execution splits a day that holds far more rows than
-    the others.
-    """
-    spark = wh.spark
-    target = f"{wh.db(NS)}.prices"
-    cols = wh.read(NS, "prices").columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        with spread_partitioned_write(spark):
-            facts.select(*cols).hint("rebalance", "dt").write.mode("overwrite").insertInto(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def backfill(wh: Warehouse, tables: dict[str, DataFrame], snapshot_date: str, run_root: str) -> DataFrame:
     """The daily run for every date in the feed, as one restartable job.
 
@@ -270,7 +251,7 @@ def backfill(wh: Warehouse, tables: dict[str, DataFrame], snapshot_date: str, ru
     days = [r.dt.isoformat() for r in wh.read(NS, "staging_prices").select("dt").distinct().collect()]
     pending = [d for d in days if not StepLog(wh.spark, join_path(steps.root, f"dt={d}")).done("fact")]
     if pending:
-        load_all_days(wh, _fact_for(wh, landed, pending))
+        wh.replace_partitions(NS, "prices", _fact_for(wh, landed, pending))
         for d in pending:
             create_marker(wh.spark, join_path(steps.root, f"dt={d}", "fact.done"))
     return wh.read(NS, "prices").select(*c.FACT_COLUMNS)

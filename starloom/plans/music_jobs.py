@@ -98,23 +98,23 @@ def build_star_first_seen(wh: Warehouse, catalogue: DataFrame, play_log: DataFra
         "song_id", "title", "artist_id", "year", "duration")
     songs = load_insert_ignore(wh.read(NS, "songs"), songs_batch, "song_id", ["song_id"],
                                ["title", "artist_id", "year", "duration"])
-    wh.replace(NS, "songs", songs, reads_target=True)
+    wh.replace(NS, "songs", songs)
     artists_batch = catalogue.where(F.col("artist_id").isNotNull()).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), "song_id")
     artists = load_insert_ignore(wh.read(NS, "artists"), artists_batch, "artist_id", ["song_id"],
                                  ["name", "location", "latitude", "longitude"])
-    wh.replace(NS, "artists", artists, reads_target=True)
+    wh.replace(NS, "artists", artists)
     plays = m.known_users(m.plays(play_log)).select(
         m.user_id().alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
         "gender", "level", "ts", "sessionId", "itemInSession")
     users = load_upsert_columns(wh.read(NS, "users"), plays, "user_id", list(m.PLAY_ORDER),
                                 keep=["first_name", "last_name", "gender"], update=["level"])
-    wh.replace(NS, "users", users, reads_target=True)
+    wh.replace(NS, "users", users)
     times = m.time_rows(m.plays(play_log).select(m.epoch_millis("ts").alias("start_time")), "monday0")
     stored_time = wh.read(NS, "time")
     new_times = anti_match(times, stored_time.select("start_time"), "start_time")
-    wh.replace(NS, "time", union_all(stored_time, new_times), reads_target=True)
+    wh.replace(NS, "time", union_all(stored_time, new_times))
     # The fact looks songs up in the stored dimensions: title, artist name and
     # duration exact, lowest song id on several matches.
     lookup = wh.read(NS, "songs").join(wh.read(NS, "artists").select("artist_id", F.col("name").alias("artist_name")),
@@ -225,7 +225,7 @@ def build_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame,
         }
         for table, (batch, key) in batches.items():
             merged = load_delete_insert(wh.read(NS, table), batch, key)
-            wh.replace(NS, table, merged, reads_target=True)
+            wh.replace(NS, table, merged)
         tables = {"songplays": stored_fact, **{t: wh.read(NS, t) for t in batches}}
         run_quality_suite(spark, tables, MUSIC_SUITE)
         return stored_fact
@@ -265,7 +265,7 @@ def users_delete_insert(wh: Warehouse, play_log: DataFrame, day: str) -> DataFra
     earlier, batch = split_by_day(play_log, day)
     wh.replace(NS, "users_versions", m.dim_users_distinct(earlier))
     merged = load_delete_insert(wh.read(NS, "users_versions"), m.dim_users_distinct(batch), "user_id")
-    wh.replace(NS, "users_versions", merged, reads_target=True)
+    wh.replace(NS, "users_versions", merged)
     return wh.read(NS, "users_versions")
 
 
@@ -283,7 +283,7 @@ def users_insert_ignore(wh: Warehouse, play_log: DataFrame, day: str) -> DataFra
     wh.replace(NS, "users_first", first.select("user_id", *values))
     merged = load_insert_ignore(wh.read(NS, "users_first"), _first_plays(batch), "user_id",
                                 list(m.PLAY_ORDER), values)
-    wh.replace(NS, "users_first", merged, reads_target=True)
+    wh.replace(NS, "users_first", merged)
     return wh.read(NS, "users_first")
 
 
@@ -294,6 +294,6 @@ def users_upsert_level(wh: Warehouse, play_log: DataFrame, day: str) -> DataFram
     wh.replace(NS, "users_upsert", m.dim_users_upsert(earlier))
     merged = load_upsert_columns(wh.read(NS, "users_upsert"), _first_plays(batch), "user_id",
                                  list(m.PLAY_ORDER), keep=["first_name", "last_name", "gender"], update=["level"])
-    wh.replace(NS, "users_upsert", merged, reads_target=True)
+    wh.replace(NS, "users_upsert", merged)
     return wh.read(NS, "users_upsert")
 

@@ -1,21 +1,29 @@
 """Warehouse tables: namespaces and typed tables in Spark's catalogue, stored as Parquet.
 
-Tables are external Parquet tables under a root folder, so dropping a namespace
-forgets its tables without deleting data, and a rerun replaces data through
-Spark's own overwrite. A table rewritten from its own contents is first
-checkpointed to the cluster's shared checkpoint folder, which cuts the read
-from the files about to be replaced.
+Every table has two folders. New contents are written to the one not in use, and
+the catalogue's table is then pointed at it. A load that fails midway so leaves the
+old rows in place, rows are written once, and a table may be replaced by rows read
+from itself. A reader sees the contents it began with until the second replacement
+after that. Tables are external: dropping a namespace forgets them without deleting
+data, and folders are only ever cleared by Spark's own overwrite.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager, nullcontext
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import checkpoint_dir, join_path, path_exists, spread_partitioned_write
+from starloom.session import join_path, path_exists, spread_partitioned_write
+
+
+# The two folders of a table.
+SLOTS = ("a", "b")
+# Without partitions in the catalogue, a partitioned table's contents follow its folder.
+TRACK_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 class TableMissingError(RuntimeError):
@@ -37,8 +45,25 @@ class Warehouse:
     def name(self, namespace: str, table: str) -> str:
         return f"`{self.db(namespace)}`.`{table}`"
 
-    def path(self, namespace: str, table: str) -> str:
-        return join_path(self.root, namespace, table)
+    def path(self, namespace: str, table: str, slot: str = SLOTS[0]) -> str:
+        return join_path(self.root, namespace, table, slot)
+
+    def _details(self, namespace: str, table: str) -> dict[str, str]:
+        """What the catalogue says about a table, by name."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(namespace, table)}").collect()
+        return {r.col_name: r.data_type for r in rows}
+
+    def _layout(self, namespace: str, table: str) -> list:
+        """Columns with their types and use as partitions or buckets, and how buckets are made."""
+        details = self._details(namespace, table)
+        columns = self.spark.catalog.listColumns(f"{self.db(namespace)}.{table}")
+        return [(c.name, c.dataType, c.isPartition, c.isBucket) for c in columns] + [details.get("Num Buckets"), details.get("Sort Columns")]
+
+    def free_slot(self, namespace: str, table: str) -> str:
+        """The folder of a table that doesn't hold its present contents."""
+        if not self.exists(namespace, table):
+            return SLOTS[0]
+        return SLOTS[self._details(namespace, table)["Location"].rstrip("/").endswith("/" + SLOTS[0])]
 
     # namespaces --------------------------------------------------------
     def create_namespace(self, namespace: str) -> None:
@@ -73,65 +98,88 @@ class Warehouse:
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
         self.create_namespace(namespace)
-        name = self.name(namespace, table)
-        path = self.path(namespace, table)
-        if path_exists(self.spark, path):
+        if path_exists(self.spark, join_path(self.root, namespace, table)):
             self.replace(namespace, table, self.spark.createDataFrame([], schema), partition_by=partition_by,
                          bucket_by=bucket_by, sort_by=sort_by, buckets=buckets)
             return
+        name = self.name(namespace, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         ddl = f"CREATE TABLE {name} ({cols}) USING parquet"
         if partition_by:
             ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
         if bucket_by:
-            n = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             ddl += " CLUSTERED BY (" + ", ".join(f"`{c}`" for c in bucket_by) + ")"
             if sort_by:
                 ddl += " SORTED BY (" + ", ".join(f"`{c}`" for c in sort_by) + ")"
-            ddl += f" INTO {n} BUCKETS"
-        self.spark.sql(ddl + f" LOCATION '{path}'")
+            ddl += f" INTO {self._buckets(buckets)} BUCKETS"
+        with self._setting(TRACK_PARTITIONS, "false"):
+            self.spark.sql(ddl + f" LOCATION '{self.path(namespace, table)}'")
+
+    def _buckets(self, buckets: int) -> int:
+        return buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @contextmanager
+    def _setting(self, key: str, value: str):
+        """Hold a session setting for the duration of a block."""
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(key, previous)
 
     def read(self, namespace: str, table: str) -> DataFrame:
         return self.spark.table(f"{self.db(namespace)}.{table}")
 
-    def cut_lineage(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
-
     def replace(self, namespace: str, table: str, df: DataFrame, partition_by: Sequence[str] = (),
-                bucket_by: Sequence[str] = (), sort_by: Sequence[str] = (), buckets: int = 0,
-                reads_target: bool = False) -> None:
-        """Replace a table's contents in one write.
+                bucket_by: Sequence[str] = (), sort_by: Sequence[str] = (), buckets: int = 0) -> None:
+        """Replace a table's contents and layout; ``df`` may read the table itself.
 
-        The new contents of an existing table are checkpointed first, so a load
-        that fails leaves the old ones as they were. ``reads_target`` says ``df``
-        was computed from this table.
         ``bucket_by``/``sort_by`` cluster rows by one key and order them by another,
-        so later joins and lookups on the bucket key need no shuffle. Partitioned,
-        unbucketed writes are rebalanced on the partition columns first, so each
-        partition folder gets a few right-sized files instead of one per task.
+        so later joins and lookups on the bucket key need no shuffle. Partitioned and
+        bucketed writes are rebalanced on their columns first, so each folder or
+        bucket gets a few right-sized files instead of one per task.
         """
         self.create_namespace(namespace)
-        if reads_target or self.exists(namespace, table):
-            df = self.cut_lineage(df)
-        if partition_by and not bucket_by:
+        path = self.path(namespace, table, self.free_slot(namespace, table))
+        if bucket_by:
+            df = df.hint("rebalance", self._buckets(buckets), *bucket_by)
+        elif partition_by:
             df = df.hint("rebalance", *partition_by)
-        if sort_by and not bucket_by:
+        elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        w = df.write.mode("overwrite").format("parquet").option("path", self.path(namespace, table))
+        w = df.write.mode("overwrite").format("parquet").option("path", path)
         if partition_by:
             w = w.partitionBy(*partition_by)
         if bucket_by:
-            w = w.bucketBy(buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), *bucket_by)
+            w = w.bucketBy(self._buckets(buckets), *bucket_by)
             if sort_by:
                 w = w.sortBy(*sort_by)
-        if partition_by and not bucket_by:
-            with spread_partitioned_write(self.spark):
-                w.saveAsTable(f"{self.db(namespace)}.{table}")
-        else:
-            w.saveAsTable(f"{self.db(namespace)}.{table}")
+        with self._setting(TRACK_PARTITIONS, "false"), (spread_partitioned_write(self.spark) if partition_by else nullcontext()):
+            w.saveAsTable(f"{self.db(namespace)}.{table}__next")
+        self._switch(namespace, table, path)
+
+    def _switch(self, namespace: str, table: str, path: str) -> None:
+        """Let the table show what was written as its next contents.
+
+        With the same columns and layout this is one change in the catalogue.
+        """
+        name, following = self.name(namespace, table), self.name(namespace, table + "__next")
+        if self.exists(namespace, table):
+            if self._layout(namespace, table) == self._layout(namespace, table + "__next"):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(f"{self.db(namespace)}.{table}")
+                self.spark.sql(f"DROP TABLE {following}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"ALTER TABLE {following} RENAME TO {name}")
+
+    def clear_history(self, namespace: str, table: str) -> None:
+        """Leave no file of a table's earlier contents in its other folder."""
+        path = self.path(namespace, table, self.free_slot(namespace, table))
+        if path_exists(self.spark, path):
+            self.read(namespace, table).limit(0).write.mode("overwrite").parquet(path)
 
     def append(self, namespace: str, table: str, df: DataFrame) -> None:
         """Append rows to an existing table."""
@@ -139,18 +187,27 @@ class Warehouse:
         df.select(*self.read(namespace, table).columns).write.mode("append").insertInto(
             f"{self.db(namespace)}.{table}")
 
-    def replace_partition(self, namespace: str, table: str, df: DataFrame, column: str, value: str) -> None:
-        """Replace the rows of one partition value; other partitions stay untouched.
+    def replace_partitions(self, namespace: str, table: str, df: DataFrame) -> None:
+        """Replace the rows of every partition that ``df`` has rows for; others stay.
 
-        A static ``INSERT OVERWRITE ... PARTITION`` clears the partition even when
-        ``df`` has no rows for it, so an empty batch leaves that value empty. The
-        rows are checkpointed first: when they can't be made, the old ones stay.
+        Spark moves the new files into place once all are written, so a load that
+        fails while writing leaves the old rows.
         """
         self.require(namespace, table)
-        target = f"{self.db(namespace)}.{table}"
-        cols = [c for c in self.read(namespace, table).columns if c != column]
-        rows = df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType)).select(*cols)
-        rows = self.cut_lineage(rows)
-        select_list = ", ".join(f"`{c}`" for c in cols)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (`{column}` = '{value}') "
-                       f"SELECT {select_list} FROM {{rows}}", rows=rows)
+        columns = self.read(namespace, table).columns
+        partitions = [c.name for c in self.spark.catalog.listColumns(f"{self.db(namespace)}.{table}") if c.isPartition]
+        with self._setting("spark.sql.sources.partitionOverwriteMode", "dynamic"), spread_partitioned_write(self.spark):
+            (df.select(*columns).hint("rebalance", *partitions).write.mode("overwrite")
+             .insertInto(f"{self.db(namespace)}.{table}"))
+
+    def replace_partition(self, namespace: str, table: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace the rows of one partition value by those that ``df`` has for it, if any."""
+        self.require(namespace, table)
+        files = lambda: sorted(self.read(namespace, table).inputFiles())
+        before = files()
+        self.replace_partitions(namespace, table, df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType)))
+        # Without rows to write, Spark has left the partition's files alone.
+        if files() == before:
+            others = [c for c in self.read(namespace, table).columns if c != column]
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(namespace, table)} PARTITION (`{column}` = '{value}') "
+                           "SELECT * FROM {nothing}", nothing=self.spark.createDataFrame([], df.select(others).schema))

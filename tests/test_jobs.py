@@ -62,7 +62,7 @@ def test_day_reload_with_empty_batch_keeps_other_days(spark, scratch, data_dir):
     card_jobs.reset_cards(wh)
     cat, prints, feed = (read_table(spark, base, t) for t in ("card_catalogue", "printings_feed", "price_feed"))
     fact = cards.prices_fact(cards.price_leaves(feed), cards.crosswalk(cards.printings(prints), cat))
-    card_jobs.load_all_days(wh, fact)
+    wh.replace_partitions(card_jobs.NS, "prices", fact)
     before = fact.where(F.col("dt") != F.lit("2024-03-15").cast("date")).count()
     out = card_jobs.replace_price_day(wh, fact.where("false"), "2024-03-15")
     assert out.where(F.col("dt") == F.lit("2024-03-15").cast("date")).count() == 0
@@ -88,17 +88,51 @@ def test_daily_runs_keep_other_days(spark, scratch, data_dir):
     assert d1 == d1_again
 
 
-@pytest.mark.parametrize("layout", [{}, {"partition_by": ["day"]}, {"bucket_by": ["n"], "buckets": 2}])
-def test_failed_load_leaves_the_old_rows(spark, scratch, layout):
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["day"]}, {"bucket_by": ["n"], "sort_by": ["day"], "buckets": 2}])
+def test_tables_are_replaced_whole_or_not_at_all(spark, scratch, layout):
     wh = _wh(spark, scratch)
+    stored = lambda: sorted(tuple(r) for r in wh.read("music", "kept").select("n", "day").collect())
     wh.replace("music", "kept", spark.createDataFrame([(1, "a")], "n int, day string"), **layout)
-    broken = spark.range(3).select(F.col("id").cast("int").alias("n"), F.raise_error(F.lit("broken feed")).cast("string").alias("day"))
-    with pytest.raises(Exception, match="broken feed"):
-        wh.replace("music", "kept", broken, **layout)
+    # Fails in its last task, when others have written their files.
+    broken = spark.range(0, 3000, 1, 3).select(
+        F.col("id").cast("int").alias("n"), F.when(F.col("id") < 2999, "a").otherwise(F.raise_error(F.lit("broken feed"))).alias("day"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="broken feed"):
+            wh.replace("music", "kept", broken, **layout)
+        assert stored() == [(1, "a")]
     if "partition_by" in layout:
         with pytest.raises(Exception, match="broken feed"):
             wh.replace_partition("music", "kept", broken, "day", "a")
-    assert [tuple(r) for r in wh.read("music", "kept").select("n", "day").collect()] == [(1, "a")]
+        assert stored() == [(1, "a")]
+    for n in (2, 3, 4):
+        old = wh.read("music", "kept")
+        wh.replace("music", "kept", old.unionByName(spark.createDataFrame([(n, "b")], "n int, day string")), **layout)
+        assert old.count() == n - 1
+    wh.append("music", "kept", spark.createDataFrame([(5, "b")], "n int, day string"))
+    assert stored() == [(1, "a"), (2, "b"), (3, "b"), (4, "b"), (5, "b")]
+    wh.replace("music", "kept", spark.createDataFrame([("new",)], "day string"))
+    assert wh.read("music", "kept").collect() == [("new",)]
+    wh.clear_history("music", "kept")
+    other = wh.path("music", "kept", wh.free_slot("music", "kept"))
+    assert spark.read.schema("day string").option("recursiveFileLookup", "true").parquet(other).count() == 0
+
+
+def test_replaced_partitions(spark, scratch):
+    wh = _wh(spark, scratch)
+    table = lambda *rows: spark.createDataFrame(list(rows), "n int, day string")
+    stored = lambda: sorted(tuple(r) for r in wh.read("music", "days").collect())
+    wh.create_table("music", "days", "n int, day string", partition_by=["day"])
+    wh.replace_partitions("music", "days", table((1, "a"), (2, "b")))
+    wh.replace_partition("music", "days", table((3, "b"), (9, "c")), "day", "b")
+    assert stored() == [(1, "a"), (3, "b")]
+    wh.replace_partition("music", "days", table((9, "c")), "day", "a")
+    assert stored() == [(3, "b")]
+
+
+def test_buckets_get_few_files(spark, scratch):
+    wh = _wh(spark, scratch)
+    wh.replace("music", "users", spark.range(0, 5000, 1, 7), bucket_by=["id"], sort_by=["id"], buckets=4)
+    assert len(wh.read("music", "users").inputFiles()) == 4
 
 
 def test_each_run_uses_its_own_snapshot_and_uncut_card_values(spark, scratch, data_dir):

@@ -1,13 +1,14 @@
 """Data-quality checks, constraint reports and duplicate counts.
 
-Checks fold into a few aggregates per table and come back as a small report
-table ``(table_name, check_name, column_name, observed, passed)``; only that
-report reaches the Spark driver.
+A table's row, null and unique checks come from one pass over it (one more for
+each further unique column) and form a small report table ``(table_name,
+check_name, column_name, observed, passed)``; only that reaches the Spark driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +35,6 @@ class SuiteSpec:
     unique: Sequence[tuple[str, str]] = field(default_factory=list)
 
 
-def has_rows(df: DataFrame) -> DataFrame:
-    """Row count; the check passes when it is above 0."""
-    return df.agg(F.count(F.lit(1)).alias("observed"))
-
-
-def nulls_in(df: DataFrame, column: str) -> DataFrame:
-    """Null count of ``column``; passes at 0, so an empty table passes."""
-    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("observed"))
-
-
-def repeated_values(df: DataFrame, column: str) -> DataFrame:
-    """Number of distinct non-null values occurring more than once; passes at 0."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.count_if(F.col("n") > 1).cast("bigint").alias("observed"))
-
-
 def check_sql(spark: SparkSession, query: str, **tables: DataFrame) -> bool:
     """Run a check query: it passes when the first cell of the first row is true or above 0.
 
@@ -62,37 +47,49 @@ def check_sql(spark: SparkSession, query: str, **tables: DataFrame) -> bool:
     return bool(value) if isinstance(value, bool) else value > 0
 
 
+def _table_checks(df: DataFrame, table: str, rows: bool, filled: Sequence[str], unique: Sequence[str]) -> DataFrame:
+    """The checks of one table: counts per value of the first unique column serve all others too."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(filled)]
+    counts = [F.count(F.lit(1)).alias("n"), *nulls]
+    if unique:
+        value = F.col(unique[0])
+        counted = df.groupBy(value.alias("value")).agg(*counts)
+        counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted.columns[1:]]
+        df, counts = counted, counts + [F.count_if((F.col("n") > 1) & F.col("value").isNotNull()).alias("repeated")]
+    checks = [("has_rows", "", "n")] * rows + [("not_null", c, f"nulls_{i}") for i, c in enumerate(filled)]
+    checks += [("unique", c, "repeated") for c in unique[:1]]
+    found = [F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("column_name"),
+                      F.col(source).cast("bigint").alias("observed"),
+                      (F.col(source) > 0 if check == "has_rows" else F.col(source) == 0).alias("passed"))
+             for check, column, source in checks]
+    return df.agg(*counts).select(F.inline(F.array(*found)))
+
+
 def quality_report(tables: Mapping[str, DataFrame], spec: SuiteSpec) -> DataFrame:
     """The checks of ``spec`` as one report DataFrame (lazy)."""
+    names = dict.fromkeys([*spec.has_rows, *(t for t, _ in spec.not_null), *(t for t, _ in spec.unique)])
     parts = []
-    for t in spec.has_rows:
-        parts.append(has_rows(tables[t]).select(F.lit(t).alias("table_name"), F.lit("has_rows").alias("check_name"),
-                                                F.lit("").alias("column_name"), "observed",
-                                                (F.col("observed") > 0).alias("passed")))
-    for t, c in spec.not_null:
-        parts.append(nulls_in(tables[t], c).select(F.lit(t).alias("table_name"), F.lit("not_null").alias("check_name"),
-                                                   F.lit(c).alias("column_name"), "observed",
-                                                   (F.col("observed") == 0).alias("passed")))
-    for t, c in spec.unique:
-        parts.append(repeated_values(tables[t], c).select(F.lit(t).alias("table_name"), F.lit("unique").alias("check_name"),
-                                                          F.lit(c).alias("column_name"), "observed",
-                                                          (F.col("observed") == 0).alias("passed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("table_name"), F.col("check_name"), F.col("column_name"),
-                      F.col("observed").cast("bigint"), F.col("passed"))
+    for t in names:
+        unique = [c for name, c in spec.unique if name == t]
+        parts.append(_table_checks(tables[t], t, t in spec.has_rows, [c for name, c in spec.not_null if name == t], unique[:1]))
+        parts += [_table_checks(tables[t], t, False, [], [c]) for c in unique[1:]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def require_passed(report: DataFrame) -> DataFrame:
+    """Raise an error that names the failed checks of ``report``, if any; else return it."""
+    failed = [f"{r.check_name}({r.table_name}{'.' + r.column_name if r.column_name else ''})={r.observed}"
+              for r in report.where("not passed").collect()]
+    if failed:
+        raise QualityCheckError("failed quality checks: " + ", ".join(sorted(failed)))
+    return report
 
 
 def run_quality_suite(spark: SparkSession, tables: Mapping[str, DataFrame], spec: SuiteSpec,
                       raise_on_failure: bool = True) -> DataFrame:
     """Evaluate the suite once, raise naming the failed checks, and return the report."""
-    rows = quality_report(tables, spec).collect()
-    failed = [f"{r.check_name}({r.table_name}{'.' + r.column_name if r.column_name else ''})={r.observed}"
-              for r in rows if not r.passed]
-    if failed and raise_on_failure:
-        raise QualityCheckError("failed quality checks: " + ", ".join(failed))
-    return spark.createDataFrame([tuple(r) for r in rows], CHECK_SCHEMA)
+    report = spark.createDataFrame([tuple(r) for r in quality_report(tables, spec).collect()], CHECK_SCHEMA)
+    return require_passed(report) if raise_on_failure else report
 
 
 VIOLATION_SCHEMA = "table_name string, constraint_type string, column_name string, key_value string, rows bigint"

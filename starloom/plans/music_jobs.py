@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import anti_match
 from starloom.operators.keys import sequence_key
 from starloom.operators.loads import load_delete_insert, load_insert_ignore, load_upsert_columns
-from starloom.operators.quality import SuiteSpec, constraint_violations, run_quality_suite
+from starloom.operators.quality import SuiteSpec, constraint_violations, quality_report, require_passed
 from starloom.operators.rows import union_all
 from starloom.plans import music as m
-from starloom.session import create_marker, join_path, remove_own
+from starloom.session import exclusive_run, join_path
 from starloom.sinks import Warehouse, write_partitioned
 from starloom.sources import read_lake_table
 
@@ -46,10 +46,6 @@ MUSIC_SUITE = SuiteSpec(
 )
 
 
-class RunInProgressError(RuntimeError):
-    """Another run of the same scheduled job holds its lock."""
-
-
 # ----------------------------------------------------------------------------- reset and staging
 def reset_music(wh: Warehouse, play_log: DataFrame | None = None, catalogue: DataFrame | None = None) -> None:
     """Drop and recreate the music namespace with empty typed staging, dimension and fact tables.
@@ -197,47 +193,42 @@ def build_lake(spark: SparkSession, catalogue: DataFrame, play_log: DataFrame, o
 
 
 # ----------------------------------------------------------------------------- star: scheduled staged load
-def build_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame, run_hour: str,
-                      lock_root: str) -> DataFrame:
-    """Scheduled staged load for ``run_hour``: one run at a time, staged tables replaced,
-    latest-version dimensions loaded delete-then-insert, a left-joined fact keyed by the
-    session-and-second hash, then the quality suite; a failed check fails the run.
+def load_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame, run_hour: str) -> DataFrame:
+    """Stage, load and check the star for ``run_hour``; returns the stored report of its checks.
+
+    Staged tables are replaced and latest-version dimensions loaded delete-then-insert.
+    The fact is left-joined and keyed by the session-and-second hash. Songs without an
+    artist id are set aside in ``songs_set_aside``; plays of them still get their song id.
+    """
+    events, songs = stage_events(wh, play_log), stage_songs(wh, catalogue)
+    columns = lambda schema: [c.split()[0] for c in schema.split(", ")]
+    wh.replace(NS, "songplays_hashed", m.fact_hashed(events, songs).select(*columns(HASHED_SONGPLAYS_SCHEMA)))
+    versions = songs.select(*columns(SONGS_SCHEMA)).distinct()
+    wh.replace(NS, "songs_set_aside", versions.where("artist_id is null"))
+    batches = {
+        "users": (m.staged_users_latest(events), "user_id"),
+        "artists": (m.dim_artists_latest(songs), "artist_id"),
+        "songs": (versions.where("artist_id is not null"), "song_id"),
+        "time": (m.time_rows(wh.read(NS, "songplays_hashed").select("start_time"), "sunday0"), "start_time"),
+    }
+    for table, (batch, key) in batches.items():
+        wh.replace(NS, table, load_delete_insert(wh.read(NS, table), batch, key))
+    tables = {"songplays": wh.read(NS, "songplays_hashed"), **{t: wh.read(NS, t) for t in batches}}
+    report = quality_report(tables, MUSIC_SUITE).select(F.lit(run_hour).alias("run_hour"), "*")
+    if wh.exists(NS, "load_checks"):
+        report = load_delete_insert(wh.read(NS, "load_checks"), report, "run_hour")
+    wh.replace(NS, "load_checks", report)
+    return wh.read(NS, "load_checks").where(F.col("run_hour") == run_hour).drop("run_hour")
+
+
+def build_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame, run_hour: str, runs: str) -> DataFrame:
+    """The scheduled load of ``run_hour``; a failed check fails it, once the report is stored.
+
+    ``runs`` is the job's folder of runs: while one is under way, others are refused.
     """
-    spark = wh.spark
-    lock = join_path(lock_root, "music_star_hourly.lock")
-    if not create_marker(spark, lock, exclusive=True):
-        raise RunInProgressError(f"a run holds {lock}")
-    try:
-        for table in ("staging_events", "staging_songs"):
-            wh.require(NS, table)
-        events = stage_events(wh, play_log)
-        songs = stage_songs(wh, catalogue)
-        fact = m.fact_hashed(events, songs)
-        if not wh.exists(NS, "songplays_hashed"):
-            wh.create_table(NS, "songplays_hashed", HASHED_SONGPLAYS_SCHEMA)
-        wh.replace(NS, "songplays_hashed", fact.select(*[c.split()[0] for c in HASHED_SONGPLAYS_SCHEMA.split(", ")]))
-        stored_fact = wh.read(NS, "songplays_hashed")
-        batches = {
-            "users": (m.staged_users_latest(events), "user_id"),
-            "artists": (m.dim_artists_latest(songs), "artist_id"),
-            "songs": (songs.select("song_id", "title", "artist_id", "year", "duration").distinct(), "song_id"),
-            "time": (m.time_rows(stored_fact.select("start_time"), "sunday0"), "start_time"),
-        }
-        for table, (batch, key) in batches.items():
-            merged = load_delete_insert(wh.read(NS, table), batch, key)
-            wh.replace(NS, table, merged)
-        tables = {"songplays": stored_fact, **{t: wh.read(NS, t) for t in batches}}
-        run_quality_suite(spark, tables, MUSIC_SUITE)
-        return stored_fact
-    finally:
-        remove_own(spark, lock)
-
-
-def music_quality(wh: Warehouse, raise_on_failure: bool = False) -> DataFrame:
-    """The fifteen music checks over the stored star (hashed fact)."""
-    tables = {"songplays": wh.read(NS, "songplays_hashed"),
-              **{t: wh.read(NS, t) for t in ("users", "songs", "artists", "time")}}
-    return run_quality_suite(wh.spark, tables, MUSIC_SUITE, raise_on_failure=raise_on_failure)
+    with exclusive_run(wh.spark, runs):
+        require_passed(load_star_hourly(wh, catalogue, play_log, run_hour))
+    return wh.read(NS, "songplays_hashed")
 
 
 # ----------------------------------------------------------------------------- daily loads

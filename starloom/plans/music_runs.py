@@ -79,16 +79,15 @@ def music_star_hourly(spark: SparkSession, base_dir: str, run_hour: str = "2024-
     wh = new_warehouse(spark, "music_star_hourly")
     cat, log = _raw(spark, base_dir)
     jobs.reset_music(wh, log, cat)
-    return jobs.build_star_hourly(wh, cat, log, run_hour, wh.root)
+    return jobs.build_star_hourly(wh, cat, log, run_hour, join_path(wh.root, "runs"))
 
 
-def music_quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the scheduled load (which raises on failed checks) and report the checks."""
+def music_quality_suite(spark: SparkSession, base_dir: str, run_hour: str = "2024-04-01T00") -> DataFrame:
+    """The report that the scheduled load stores, failed checks included."""
     wh = new_warehouse(spark, "music_quality_suite")
     cat, log = _raw(spark, base_dir)
     jobs.reset_music(wh, log, cat)
-    jobs.build_star_hourly(wh, cat, log, "2024-04-01T00", wh.root)
-    return jobs.music_quality(wh)
+    return jobs.load_star_hourly(wh, cat, log, run_hour)
 
 
 def play_log_day_slice(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -119,5 +118,3 @@ def users_upsert_level(spark: SparkSession, base_dir: str, day: str = DEFAULT_DA
     wh = new_warehouse(spark, "users_upsert_level")
     _, log = _raw(spark, base_dir)
     return jobs.users_upsert_level(wh, log, day)
-
-

@@ -6,6 +6,7 @@ so jobs pin the session zone to UTC before they build plans.
 
 from __future__ import annotations
 
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -84,23 +85,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def create_marker(spark: SparkSession, path: str, exclusive: bool = False) -> bool:
-    """Create an empty marker file; with ``exclusive`` fail (return False) if it exists."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if exclusive:
-        return bool(fs.createNewFile(hpath))
     fs.create(hpath, True).close()
-    return True
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder that the calling job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+class RunInProgressError(RuntimeError):
+    """Another run of the same job has not ended yet."""
+
+
+@contextmanager
+def exclusive_run(spark: SparkSession, folder: str, dead_after_hours: float = 6):
+    """Hold a job's run folder for one run; refuse while another run holds it.
+
+    Every run creates the next numbered file, which only one of several can do, and
+    a second one when it ends, failed or not. A run that never did so counts as
+    dead after ``dead_after_hours``.
+    """
+    path = lambda name: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(folder, name))
+    fs = path("0").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path("0").getParent())
+    made = {f.getPath().getName(): f.getModificationTime() for f in fs.listStatus(path("0").getParent())}
+    last = max((int(name) for name in made if name.isdigit()), default=0)
+    if last and f"{last}.ended" not in made and time.time() * 1000 - made[str(last)] < dead_after_hours * 3_600_000:
+        raise RunInProgressError(f"run {last} in {folder} has not ended")
+    if not fs.createNewFile(path(str(last + 1))):
+        raise RunInProgressError(f"another run has just started in {folder}")
+    try:
+        yield
+    finally:
+        fs.create(path(f"{last + 1}.ended"), True).close()
 
 
 def unique_name(prefix: str) -> str:
@@ -109,7 +126,7 @@ def unique_name(prefix: str) -> str:
 
 __all__ = [
     "configure", "checkpoint_dir", "warehouse_dir", "join_path", "fresh_root",
-    "local_path", "path_exists", "create_marker", "remove_own", "unique_name"
+    "local_path", "path_exists", "create_marker", "unique_name", "exclusive_run", "RunInProgressError"
 ]
 
 

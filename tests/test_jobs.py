@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import QualityCheckError
 from starloom.plans import card_jobs, cards, music_jobs
+from starloom.session import RunInProgressError, exclusive_run
 from starloom.sinks import Warehouse, TableMissingError, land_snapshot_once, write_jsonl_gzip
 from starloom.sources import read_table
 
@@ -165,17 +166,30 @@ def test_first_seen_rerun_adds_no_dimension_copies(spark, scratch, data_dir):
     assert counts == {t: wh.read(music_jobs.NS, t).count() for t in ("songs", "artists", "users", "time")}
 
 
-def test_hourly_run_is_exclusive_and_fails_on_a_failed_check(spark, scratch, data_dir):
+def test_hourly_run_is_exclusive_and_stores_its_report_before_it_fails(spark, scratch, data_dir):
     base = os.path.join(data_dir, "odd")
     cat, log = read_table(spark, base, "song_catalogue"), read_table(spark, base, "play_log")
-    wh = _wh(spark, scratch)
+    wh, runs = _wh(spark, scratch), os.path.join(scratch, "runs")
     music_jobs.reset_music(wh, log, cat)
-    lock = os.path.join(scratch, "music_star_hourly.lock")
-    open(lock, "w").close()
-    with pytest.raises(music_jobs.RunInProgressError):
-        music_jobs.build_star_hourly(wh, cat, log, "2024-04-01T00", scratch)
-    os.remove(lock)
-    # The odd catalogue has songs without an artist id: songs.artist_id fails not_null.
-    with pytest.raises(QualityCheckError, match=r"not_null\(songs\.artist_id\)"):
-        music_jobs.build_star_hourly(wh, cat, log, "2024-04-01T00", scratch)
-    assert not os.path.exists(lock)
+    with exclusive_run(spark, runs):
+        with pytest.raises(RunInProgressError):
+            music_jobs.build_star_hourly(wh, cat, log, "2024-04-01T00", runs)
+    music_jobs.build_star_hourly(wh, cat, log, "2024-04-01T00", runs)
+    without = cat.where("artist_id is null").select("song_id").distinct().count()
+    assert wh.read(music_jobs.NS, "songs_set_aside").select("song_id").distinct().count() == without > 0
+    assert wh.read(music_jobs.NS, "songs").where("artist_id is null").count() == 0
+    # Two made-up versions of one song break its unique key.
+    twice = cat.where("artist_id is not null").limit(1).unionByName(cat.where("artist_id is not null").limit(1).withColumn("year", F.lit(1)))
+    with pytest.raises(QualityCheckError, match=r"unique\(songs\.song_id\)=1"):
+        music_jobs.build_star_hourly(wh, twice, log, "2024-04-01T01", runs)
+    failed = wh.read(music_jobs.NS, "load_checks").where("not passed")
+    assert [(r.run_hour, r.table_name) for r in failed.collect()] == [("2024-04-01T01", "songs")]
+
+
+def test_a_run_that_never_ended_counts_as_dead_after_a_while(spark, scratch):
+    with exclusive_run(spark, scratch):
+        with pytest.raises(RunInProgressError):
+            with exclusive_run(spark, scratch):
+                pass
+        with exclusive_run(spark, scratch, dead_after_hours=0):
+            pass

@@ -75,12 +75,6 @@ QUERIES = {
     "card_prices_backfill": card_runs.card_prices_backfill,
 }
 
-# Reference SQL of the scheduled music load states the checks' outcome; on data
-# whose catalogue has songs without an artist id the run fails its not-null
-# check, which test_jobs covers.
-FAILS_ON_NULL_ARTIST = {"music_star_hourly", "music_quality_suite"}
-
-
 def test_every_reference_sql_has_a_query():
     assert set(available()) <= set(QUERIES)
 
@@ -90,9 +84,6 @@ def test_every_reference_sql_has_a_query():
 def test_query_matches_reference_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     con = duck(folder)
-    nulls = con.execute("SELECT count(*) FROM song_catalogue WHERE artist_id IS NULL").fetchone()[0]
-    if name in FAILS_ON_NULL_ARTIST and nulls:
-        pytest.skip("catalogue has songs without artist id; the run must fail (see test_jobs)")
     expected = rows(con.execute(reference_sql(name)).fetchall())
     got = rows(QUERIES[name](spark, folder).collect())
     assert got == expected

@@ -1,39 +1,30 @@
-"""Card warehouse jobs: landing, staging with a reject budget, the daily snowflake run,
-its checks, day reloads and backfills.
+"""Card warehouse jobs: landing, the daily snowflake run, its checks, day reloads and backfills.
 
-A run keeps a step log of completion markers under its folder, so a stopped
-run restarts after its last completed step and a repeated run changes nothing.
-Landed snapshots are written once per snapshot date.
+Tables remember which landed snapshot they hold, so a stopped run goes on after its
+last completed step, a repeated one changes nothing, and one of another snapshot
+reloads what it needs. Landed snapshots are written once per snapshot date.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.operators.conform import RejectBudgetError, split_rejects
-from starloom.operators.quality import SuiteSpec, run_quality_suite
+from starloom.operators.quality import QualityCheckError, SuiteSpec, run_quality_suite
 from starloom.plans import cards as c
-from starloom.session import create_marker, join_path, path_exists, spread_partitioned_write
+from starloom.plans.card_feeds import (NS, PRICES_SCHEMA, PRINTINGS_SCHEMA, REJECT_BUDGET, FeedRejectedError, card_feeds,
+                                       require_loaded, stage_card_feeds, stage_feed)
+from starloom.session import join_path
 from starloom.sinks import Warehouse, land_snapshot_once, write_csv_gzip, write_jsonl_gzip
-from starloom.sources import read_csv_files, read_csv_typed, read_json_glob
+from starloom.sources import read_json_glob
 
-NS = "cards"
-PRICE_COLUMNS_TEXT = ("card_id", "online_paper", "store", "price_type", "card_type", "dt", "price", "currency")
-PRINTS_SCHEMA = "card_id string, name string, collector_number string, edition string"
-PRICES_STAGED_SCHEMA = ("card_id string, online_paper string, store string, price_type string, card_type string, "
-                        "dt date, price double, currency string")
 FACT_SCHEMA = ("prices_id string, card_id string, online_paper string, store string, price_type string, "
                "card_type string, currency string, price double, dt date")
 TIME_SCHEMA = "dt date, day int, month int, year int"
 SETS_SCHEMA = "set_id string, set string, set_name string, set_type string"
 ARTISTS_SCHEMA = "artist_id string, artist string"
 
-# Rows a staging load may reject before it fails.
-REJECT_BUDGET = 100
-
 CARD_SUITE = SuiteSpec(
     has_rows=["cards", "sets", "artists", "time", "prices"],
     not_null=[("cards", "card_id"), ("sets", "set_id"), ("artists", "artist_id"), ("time", "dt"),
@@ -42,33 +33,6 @@ CARD_SUITE = SuiteSpec(
 )
 
 
-class RejectBudgetExceeded(RejectBudgetError):
-    """A staging load rejected at least its budget of lines; the table was left unchanged."""
-
-    def __init__(self, table: str, rejected: int, budget: int):
-        super().__init__(rejected, budget)
-        self.args = (f"staging {table}: {rejected} rejected lines reach the budget of {budget}",)
-
-
-class StepLog:
-    """Completion markers for the steps of a run; a completed step is skipped on rerun."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def done(self, step: str) -> bool:
-        return path_exists(self.spark, join_path(self.root, step + ".done"))
-
-    def run(self, step: str, action: Callable[[], object]) -> bool:
-        """Run ``action`` unless ``step`` completed before; returns True when it ran."""
-        if self.done(step):
-            return False
-        action()
-        create_marker(self.spark, join_path(self.root, step + ".done"))
-        return True
-
-
 # ----------------------------------------------------------------------------- landing
 def land_cards(catalogue: DataFrame, landing: str, snapshot_date: str) -> str:
     """Land the catalogue as gzipped JSON lines (every field, nulls written) once per date."""
@@ -91,56 +55,21 @@ def land_flat_feeds(printings_feed: DataFrame, price_feed: DataFrame, landing: s
 
 
 # ----------------------------------------------------------------------------- staging
-def parse_price_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed price CSV lines with an ``_rejected`` flag.
-
-    A data line is rejected when it has other than eight fields, its date is not
-    ``yyyy-MM-dd``, or a non-empty price is not a number. Header lines are dropped.
-    """
-    text_schema = ", ".join(f"`{n}` string" for n in PRICE_COLUMNS_TEXT) + ", `_corrupt` string"
-    raw = read_csv_typed(spark, path, text_schema, corrupt_column="_corrupt")
-    header = None
-    for n in PRICE_COLUMNS_TEXT:
-        cond = F.col(n) == F.lit(n)
-        header = cond if header is None else header & cond
-    raw = raw.where(~F.coalesce(header, F.lit(False)))
-    dt = F.try_to_date(F.col("dt"), "yyyy-MM-dd")
-    price = F.col("price").try_cast("double")
-    bad = (F.col("_corrupt").isNotNull() | dt.isNull()
-           | (F.col("price").isNotNull() & (F.col("price") != F.lit("")) & price.isNull()))
-    return raw.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in PRICE_COLUMNS_TEXT[:5]],
-                      dt.alias("dt"), price.alias("price"), F.nullif(F.col("currency"), F.lit("")).alias("currency"),
-                      bad.alias("_rejected"))
-
-
 def stage_prices(wh: Warehouse, path: str, budget: int = REJECT_BUDGET) -> tuple[DataFrame, int]:
-    """Replace ``staging_prices`` with the accepted lines of the landed CSV.
+    """Replace ``staging_prices`` with the good lines of the landed CSV; returns it and the number of bad ones.
 
-    Counts rejects first; at ``budget`` or more the load fails and the table keeps
-    its previous rows. Returns the staged table and the number of rejected lines.
+    With ``budget`` bad lines or more the load fails and the table keeps its rows.
     """
-    wh.require(NS, "staging_prices")
-    parsed = parse_price_csv(wh.spark, path)
-    try:
-        accepted, rejected = split_rejects(parsed, F.col("_rejected"), budget)
-    except RejectBudgetError as e:
-        raise RejectBudgetExceeded("staging_prices", e.rejected, budget) from None
-    wh.replace(NS, "staging_prices", accepted)
+    landed, _, rejected, loaded = stage_feed(wh, card_feeds(StructType([]))["prices"], path, budget=budget)
+    if not loaded:
+        raise FeedRejectedError(f"not loaded: prices ({rejected} of {landed} records rejected)")
     return wh.read(NS, "staging_prices"), rejected
 
 
-def stage_prints(wh: Warehouse, path: str) -> DataFrame:
-    """Replace ``staging_prints`` with the landed printings CSV."""
-    wh.require(NS, "staging_prints")
-    rows = read_csv_files(wh.spark, path, PRINTS_SCHEMA)
-    wh.replace(NS, "staging_prints", rows)
-    return wh.read(NS, "staging_prints")
-
-
-def stage_cards_table(wh: Warehouse, landed_cards: DataFrame) -> DataFrame:
+def stage_cards_table(wh: Warehouse, catalogue: DataFrame) -> DataFrame:
     """Replace ``staging_cards`` with the 53 staged columns; fails when the table does not exist."""
     wh.require(NS, "staging_cards")
-    wh.replace(NS, "staging_cards", c.stage_cards(landed_cards))
+    wh.replace(NS, "staging_cards", c.stage_cards(catalogue))
     return wh.read(NS, "staging_cards")
 
 
@@ -151,8 +80,8 @@ def reset_cards(wh: Warehouse) -> None:
     dim_cards_schema = ", ".join(
         f"`{ {'id': 'card_id', 'name': 'card_name', 'lang': 'card_lang'}.get(n, n)}` {t}"
         for n, t in c.STAGED_CARD_COLUMNS if n not in ("set", "set_name", "set_type", "artist", "tcgplayer_etched_id"))
-    for table, schema in (("staging_cards", c.STAGED_CARDS_SCHEMA), ("staging_prints", PRINTS_SCHEMA),
-                          ("staging_prices", PRICES_STAGED_SCHEMA), ("cards", dim_cards_schema),
+    for table, schema in (("staging_cards", c.STAGED_CARDS_SCHEMA), ("staging_prints", PRINTINGS_SCHEMA),
+                          ("staging_prices", PRICES_SCHEMA), ("cards", dim_cards_schema),
                           ("sets", SETS_SCHEMA), ("artists", ARTISTS_SCHEMA), ("time", TIME_SCHEMA)):
         wh.create_table(NS, table, schema)
     wh.create_table(NS, "prices", FACT_SCHEMA, partition_by=["dt"])
@@ -164,45 +93,60 @@ def ensure_cards(wh: Warehouse) -> None:
 
 
 # ----------------------------------------------------------------------------- daily run
-def _fact_for(wh: Warehouse, landed_cards: DataFrame, days: list[str] | None) -> DataFrame:
+def _fact_for(wh: Warehouse, landed_cards: DataFrame, days: list[str]) -> DataFrame:
     """Price facts of ``days``; cards are matched on the landed values, which no column width has cut."""
-    leaves = wh.read(NS, "staging_prices")
-    if days is not None:
-        leaves = leaves.where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
-    cards = landed_cards.select("id", "lang", "name", "collector_number", "set")
-    fact = c.prices_fact(leaves, c.crosswalk(wh.read(NS, "staging_prints"), cards))
+    leaves = wh.read(NS, "staging_prices").where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
+    fact = c.prices_fact(leaves, c.crosswalk(wh.read(NS, "staging_prints"), landed_cards))
     return fact.select(*[col.split()[0] for col in FACT_SCHEMA.split(", ")])
 
 
-def staged_snapshot(wh: Warehouse) -> str | None:
-    """The snapshot date that all staging tables and dimensions hold, if they hold one."""
-    found = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.db(NS)}.staging_cards").where("key = 'snapshot_date'").first()
-    return found["value"] if found else None
+def held_snapshots(wh: Warehouse, table: str) -> dict[str, str]:
+    """The snapshot date of what ``table`` holds: by day for ``prices``, under '' for tables loaded whole."""
+    rows = wh.spark.sql(f"SHOW TBLPROPERTIES {wh.name(NS, table)}").where("key LIKE 'snapshot.%'").collect()
+    return {r["key"].removeprefix("snapshot."): r["value"] for r in rows if r["value"]}
+
+
+def mark_snapshot(wh: Warehouse, table: str, days: list[str], snapshot_date: str) -> None:
+    """Note which snapshot ``days`` of a table hold; an empty date says that they are being changed."""
+    if days:
+        notes = ", ".join(f"'snapshot.{d}' = '{snapshot_date}'" for d in days)
+        wh.spark.sql(f"ALTER TABLE {wh.name(NS, table)} SET TBLPROPERTIES ({notes})")
 
 
 def prepare_snapshot(wh: Warehouse, tables: dict[str, DataFrame], landing: str, snapshot_date: str) -> DataFrame:
     """Land, flatten, stage and rebuild the dimensions for one snapshot date; returns the landed cards.
 
-    Staging is shared by all snapshots. It is tagged with its snapshot once
-    complete, and replacing its first table removes the tag, so a run never
-    reads what another snapshot or an interrupted run has left.
+    Staging is shared by all snapshots and marked with its snapshot once complete,
+    so a run never reads what another snapshot or an interrupted run has left. A feed
+    with too many bad records stops the run.
     """
-    spark = wh.spark
     cards_path = land_cards(tables["card_catalogue"], landing, snapshot_date)
     prints_path, prices_path = land_flat_feeds(tables["printings_feed"], tables["price_feed"], landing, snapshot_date)
-    landed = read_landed_cards(spark, cards_path, tables["card_catalogue"].schema)
-    if staged_snapshot(wh) != snapshot_date:
-        staged = stage_cards_table(wh, landed)
-        stage_prints(wh, prints_path)
-        stage_prices(wh, prices_path)
+    schema = tables["card_catalogue"].schema
+    landed = read_landed_cards(wh.spark, cards_path, schema)
+    if held_snapshots(wh, "staging_cards").get("") != snapshot_date:
+        mark_snapshot(wh, "staging_cards", [""], "")
+        require_loaded(stage_card_feeds(wh, {"cards": cards_path, "printings": prints_path, "prices": prices_path}, schema))
+        staged = wh.read(NS, "staging_cards")
         wh.replace(NS, "cards", c.dim_cards(staged))
         wh.replace(NS, "sets", c.dim_sets(staged))
         wh.replace(NS, "artists", c.dim_card_artists(landed))
         wh.replace(NS, "time", c.dim_price_dates(wh.read(NS, "staging_prices")))
-        spark.sql(f"ALTER TABLE {wh.db(NS)}.staging_cards SET TBLPROPERTIES ('snapshot_date' = '{snapshot_date}')")
+        mark_snapshot(wh, "staging_cards", [""], snapshot_date)
     return landed
 
 
+def load_days(wh: Warehouse, landed_cards: DataFrame, days: list[str], snapshot_date: str) -> None:
+    """Replace the facts of ``days`` that hold another snapshot's prices, or none; a day without facts becomes empty."""
+    held = held_snapshots(wh, "prices")
+    days = [d for d in days if held.get(d) != snapshot_date]
+    if not days:
+        return
+    mark_snapshot(wh, "prices", days, "")
+    wh.replace_partitions(NS, "prices", _fact_for(wh, landed_cards, days), "dt", days)
+    mark_snapshot(wh, "prices", days, snapshot_date)
+
+
 def card_checks(wh: Warehouse, day: str, raise_on_failure: bool = True) -> DataFrame:
     """The fourteen card checks, the prices table holding day ``day`` only."""
     tables = {t: wh.read(NS, t) for t in ("cards", "sets", "artists", "time")}
@@ -213,16 +157,14 @@ def card_checks(wh: Warehouse, day: str, raise_on_failure: bool = True) -> DataF
 def run_daily(wh: Warehouse, tables: dict[str, DataFrame], day: str, snapshot_date: str, run_root: str) -> DataFrame:
     """The daily card run for price date ``day`` from the ``snapshot_date`` landing.
 
-    Lands the feeds once, stages three tables (failing at the reject budget),
-    replaces the card, set, artist and date dimensions, replaces day ``day`` of the
-    price fact (other days untouched) and runs the checks; a failed check fails
-    the run. Returns the fact rows of ``day``.
+    Lands the feeds once, stages three tables, replaces the card, set, artist and date
+    dimensions, replaces day ``day`` of the price fact (other days untouched) and runs
+    the checks; a failed check fails the run. Returns the fact rows of ``day``.
     """
     ensure_cards(wh)
     landed = prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date)
-    day_steps = StepLog(wh.spark, join_path(run_root, "_steps", f"snapshot_date={snapshot_date}", f"dt={day}"))
-    day_steps.run("fact", lambda: wh.replace_partition(NS, "prices", _fact_for(wh, landed, [day]), "dt", day))
-    day_steps.run("checks", lambda: card_checks(wh, day))
+    load_days(wh, landed, [day], snapshot_date)
+    card_checks(wh, day)
     return read_day(wh, day)
 
 
@@ -233,25 +175,34 @@ def read_day(wh: Warehouse, day: str) -> DataFrame:
 
 def replace_price_day(wh: Warehouse, batch: DataFrame, day: str) -> DataFrame:
     """Replace day ``day`` of the stored fact with ``batch``; an empty batch empties the day."""
+    mark_snapshot(wh, "prices", [day], "")
     wh.replace_partition(NS, "prices", batch, "dt", day)
     return wh.read(NS, "prices").select(*c.FACT_COLUMNS)
 
 
+def reconcile(wh: Warehouse, landed_cards: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare ``stored`` facts with the staged feeds; the report is kept in ``price_reconciliation``."""
+    report = c.reconcile_prices(wh.read(NS, "staging_prices"), wh.read(NS, "staging_prints"), landed_cards, stored)
+    wh.replace(NS, "price_reconciliation", report)
+    return wh.read(NS, "price_reconciliation")
+
+
 def backfill(wh: Warehouse, tables: dict[str, DataFrame], snapshot_date: str, run_root: str) -> DataFrame:
     """The daily run for every date in the feed, as one restartable job.
 
-    The snapshot steps run once; the facts of all dates not yet marked done are
-    computed in one pass and written with dynamic partition overwrite (each date's
-    partition replaced, never appended), then each date is marked done. A rerun
-    or restart therefore never duplicates a row.
+    Dates that don't hold this snapshot's prices are computed in one pass and replaced,
+    never appended to, so a rerun or restart never doubles a row. The dimensions are
+    checked once. Then all stored facts are compared with the feeds; days on which
+    any are missing or surplus fail the run and are loaded anew by the next one.
     """
     ensure_cards(wh)
-    steps = StepLog(wh.spark, join_path(run_root, "_steps", f"snapshot_date={snapshot_date}"))
     landed = prepare_snapshot(wh, tables, join_path(run_root, "landing"), snapshot_date)
-    days = [r.dt.isoformat() for r in wh.read(NS, "staging_prices").select("dt").distinct().collect()]
-    pending = [d for d in days if not StepLog(wh.spark, join_path(steps.root, f"dt={d}")).done("fact")]
-    if pending:
-        wh.replace_partitions(NS, "prices", _fact_for(wh, landed, pending))
-        for d in pending:
-            create_marker(wh.spark, join_path(steps.root, f"dt={d}", "fact.done"))
+    days = [r.dt.isoformat() for r in wh.read(NS, "time").select("dt").collect()]
+    load_days(wh, landed, days, snapshot_date)
+    run_quality_suite(wh.spark, {t: wh.read(NS, t) for t in CARD_SUITE.has_rows}, CARD_SUITE)
+    facts = wh.read(NS, "prices").where(F.col("dt").isin([F.lit(d).cast("date") for d in days]))
+    wrong = sorted(r.dt.isoformat() for r in reconcile(wh, landed, facts).where("missing + surplus > 0").select("dt").distinct().collect())
+    if wrong:
+        mark_snapshot(wh, "prices", wrong, "")
+        raise QualityCheckError("stored prices differ from the feeds on " + ", ".join(wrong))
     return wh.read(NS, "prices").select(*c.FACT_COLUMNS)

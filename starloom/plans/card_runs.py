@@ -7,12 +7,13 @@ with run-unique namespace names and returns its main table read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans import card_feeds, music_jobs
 from starloom.plans import card_jobs as jobs
-from starloom.plans import music_jobs
 from starloom.plans.card_queries import DEFAULT_DAY, land_price_csv
 from starloom.session import configure, fresh_root, join_path
 from starloom.operators.rows import union_all
@@ -48,6 +49,17 @@ def stage_prices_reject_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged
 
 
+def stage_card_feeds(spark: SparkSession, base_dir: str, extra: Mapping[str, Sequence[str]] | None = None,
+                     snapshot_date: str = DEFAULT_DAY) -> DataFrame:
+    """Land the three feeds and stage them; ``extra`` adds raw records by feed name."""
+    wh, root = _run(spark, "stage_card_feeds")
+    jobs.reset_cards(wh)
+    feeds, landing = _feeds(spark, base_dir), join_path(root, "landing")
+    prints, prices = jobs.land_flat_feeds(feeds["printings_feed"], feeds["price_feed"], landing, snapshot_date)
+    paths = {"cards": jobs.land_cards(feeds["card_catalogue"], landing, snapshot_date), "printings": prints, "prices": prices}
+    return card_feeds.stage_card_feeds(wh, paths, feeds["card_catalogue"].schema, extra)
+
+
 def card_snapshot_landing(spark: SparkSession, base_dir: str, snapshot_date: str = DEFAULT_DAY) -> DataFrame:
     """Land the catalogue snapshot for ``snapshot_date`` (once) and read it back."""
     _, root = _run(spark, "card_snapshot_landing")
@@ -74,6 +86,18 @@ def card_prices_backfill(spark: SparkSession, base_dir: str, snapshot_date: str
     return jobs.backfill(wh, _feeds(spark, base_dir), snapshot_date, root)
 
 
+def price_load_reconciliation(spark: SparkSession, base_dir: str, stored: DataFrame | None = None,
+                              snapshot_date: str = DEFAULT_DAY) -> DataFrame:
+    """The report on ``stored`` facts, by default those that the backfill loads."""
+    wh, root = _run(spark, "price_load_reconciliation")
+    feeds = _feeds(spark, base_dir)
+    if stored is None:
+        jobs.backfill(wh, feeds, snapshot_date, root)
+        return wh.read(jobs.NS, "price_reconciliation")
+    jobs.ensure_cards(wh)
+    return jobs.reconcile(wh, jobs.prepare_snapshot(wh, feeds, join_path(root, "landing"), snapshot_date), stored)
+
+
 def warehouse_reset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop and recreate both namespaces with empty typed tables; list every table's columns.
 

@@ -115,6 +115,31 @@ def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed:
     return prices_fact(leaves, crosswalk(printings(printings_feed), catalogue))
 
 
+def reconcile_prices(leaves: DataFrame, printing_rows: DataFrame, catalogue: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day, channel and store: what became of the feed's prices, and how the stored fact differs.
+
+    ``leaves`` counts the feed's prices: those whose card isn't in the printings
+    (``no_printing``), those whose printing has no catalogue card (``no_card``) and the
+    rest (``mapped``). ``missing`` are facts that ``stored`` lacks; ``surplus`` are stored
+    rows that aren't facts, and every repeat of a stored row.
+    """
+    group = ["dt", "online_paper", "store"]
+    xwalk = crosswalk(printing_rows, catalogue)
+    known = (printing_rows.select("card_id", F.lit(0).alias("mapped")).unionByName(xwalk.select(F.col("uuid").alias("card_id"), F.lit(1).alias("mapped")))
+             .groupBy("card_id").agg(F.max("mapped").alias("mapped")))
+    traced = leaves.join(known, "card_id", "left").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("leaves"), F.count_if(F.col("mapped").isNull()).alias("no_printing"),
+        F.count_if(F.col("mapped") == 0).alias("no_card"), F.count_if(F.col("mapped") == 1).alias("mapped"))
+    facts = prices_fact(leaves, xwalk).select(*FACT_COLUMNS, F.lit(1).alias("due"), F.lit(0).alias("held"))
+    both = (facts.unionByName(stored.select(*FACT_COLUMNS, F.lit(0).alias("due"), F.lit(1).alias("held")))
+            .groupBy(*FACT_COLUMNS).agg(F.sum("due").alias("due"), F.sum("held").alias("held")))
+    compared = both.groupBy(*group).agg(F.sum(F.greatest(F.col("due") - F.col("held"), F.lit(0))).alias("missing"),
+                                        F.sum(F.greatest(F.col("held") - F.col("due"), F.lit(0))).alias("surplus"))
+    counts = ["leaves", "no_printing", "no_card", "mapped", "missing", "surplus"]
+    return (traced.unionByName(compared, allowMissingColumns=True).groupBy(*group)
+            .agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in counts]))
+
+
 # ----------------------------------------------------------------------------- staging
 _LEGAL = ("standard", "pioneer", "modern", "legacy", "historic")
 
@@ -166,7 +191,7 @@ def stage_cards(catalogue: DataFrame) -> DataFrame:
         if typ == "string":
             expr, width = src, TEXT_WIDTHS.get(name, 256)
         elif name == "released_at":
-            expr = F.to_date(src, "yyyy-MM-dd")
+            expr = F.try_to_date(F.trim(src), "yyyy-MM-dd")
         elif name == "cmc":
             expr = to_int_rounded(src)
         elif name == "content_warning":

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager, nullcontext
 from typing import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,27 +188,29 @@ class Warehouse:
         df.select(*self.read(namespace, table).columns).write.mode("append").insertInto(
             f"{self.db(namespace)}.{table}")
 
-    def replace_partitions(self, namespace: str, table: str, df: DataFrame) -> None:
+    def replace_partitions(self, namespace: str, table: str, df: DataFrame, column: str | None = None,
+                           values: Sequence[str] = ()) -> None:
         """Replace the rows of every partition that ``df`` has rows for; others stay.
 
-        Spark moves the new files into place once all are written, so a load that
-        fails while writing leaves the old rows.
+        Of the partitions with ``values`` in ``column``, those without rows in ``df``
+        become empty. Spark moves new files into place once all are written, so a
+        load that fails while writing leaves the old rows.
         """
         self.require(namespace, table)
-        columns = self.read(namespace, table).columns
+        files = lambda: {unquote(unquote(f)) for f in self.read(namespace, table).inputFiles()} if values else set()
         partitions = [c.name for c in self.spark.catalog.listColumns(f"{self.db(namespace)}.{table}") if c.isPartition]
+        before = files()
         with self._setting("spark.sql.sources.partitionOverwriteMode", "dynamic"), spread_partitioned_write(self.spark):
-            (df.select(*columns).hint("rebalance", *partitions).write.mode("overwrite")
+            (df.select(*self.read(namespace, table).columns).hint("rebalance", *partitions).write.mode("overwrite")
              .insertInto(f"{self.db(namespace)}.{table}"))
+        left = before & files()
+        others = self.spark.createDataFrame([], df.drop(column).schema) if values else None
+        for value in values:
+            if any(f"/{column}={value}/" in f for f in left):
+                self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(namespace, table)} PARTITION (`{column}` = '{value}') "
+                               "BY NAME SELECT * FROM {nothing}", nothing=others)
 
     def replace_partition(self, namespace: str, table: str, df: DataFrame, column: str, value: str) -> None:
         """Replace the rows of one partition value by those that ``df`` has for it, if any."""
-        self.require(namespace, table)
-        files = lambda: sorted(self.read(namespace, table).inputFiles())
-        before = files()
-        self.replace_partitions(namespace, table, df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType)))
-        # Without rows to write, Spark has left the partition's files alone.
-        if files() == before:
-            others = [c for c in self.read(namespace, table).columns if c != column]
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(namespace, table)} PARTITION (`{column}` = '{value}') "
-                           "SELECT * FROM {nothing}", nothing=self.spark.createDataFrame([], df.select(others).schema))
+        rows = df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType))
+        self.replace_partitions(namespace, table, rows, column, [value])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import QualityCheckError
-from starloom.plans import card_jobs, cards, music_jobs
+from starloom.plans import card_feeds, card_jobs, cards, music_jobs
 from starloom.session import RunInProgressError, exclusive_run
 from starloom.sinks import Warehouse, TableMissingError, land_snapshot_once, write_jsonl_gzip
 from starloom.sources import read_table
@@ -34,7 +34,7 @@ def test_reject_budget(spark, scratch):
     staged, rejected = card_jobs.stage_prices(wh, ok_path)
     assert (staged.count(), rejected) == (5, 99)
     _price_csv(bad_path, good=3, bad=100)
-    with pytest.raises(card_jobs.RejectBudgetExceeded):
+    with pytest.raises(card_feeds.FeedRejectedError):
         card_jobs.stage_prices(wh, bad_path)
     assert wh.read(card_jobs.NS, "staging_prices").count() == 5
 
@@ -128,6 +128,9 @@ def test_replaced_partitions(spark, scratch):
     assert stored() == [(1, "a"), (3, "b")]
     wh.replace_partition("music", "days", table((9, "c")), "day", "a")
     assert stored() == [(3, "b")]
+    wh.replace_partitions("music", "days", table((4, "x y:z"), (5, "c")))
+    wh.replace_partitions("music", "days", table((6, "c")), "day", ["b", "x y:z", "c", "new"])
+    assert stored() == [(6, "c")]
 
 
 def test_buckets_get_few_files(spark, scratch):
@@ -156,6 +159,68 @@ def test_each_run_uses_its_own_snapshot_and_uncut_card_values(spark, scratch, da
     assert wh.read(card_jobs.NS, "artists").count() == 3
 
 
+def test_a_day_follows_the_snapshot_of_its_latest_run(spark, scratch, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    first = {t: read_table(spark, base, t) for t in ("card_catalogue", "printings_feed", "price_feed")}
+    second = first | {"price_feed": first["price_feed"].where("crc32(uuid) % 2 = 0")}
+    wh = _wh(spark, scratch)
+    run = lambda tables, snapshot: sorted(map(tuple, card_jobs.run_daily(wh, tables, "2024-03-10", snapshot, scratch).collect()))
+    a, b = run(first, "2024-03-30"), run(second, "2024-03-31")
+    assert 0 < len(b) < len(a)
+    assert run(first, "2024-03-30") == a
+
+
+def test_bad_records_stay_with_their_feed(spark, scratch):
+    """Landed files with records made up for the test, some of them broken."""
+    schema = spark.createDataFrame([], "id string, released_at string, cmc double, colors array<string>, life_modifier string, "
+                                   "hand_modifier string, legalities struct<standard: string>").schema
+    wh = _wh(spark, scratch)
+    card_jobs.reset_cards(wh)
+    wh.replace("cards", "staging_cards", spark.createDataFrame([], "id string"))
+    good = ['{"id":"1","released_at":"2024-01-31","cmc":2.5,"colors":["G"],"life_modifier":"+2","legalities":{"standard":"legal"}}',
+            '{"id":"2","released_at":" ","life_modifier":"","hand_modifier":"-1"}', "{}"]
+    bad = ["[]", "not json", "", "7", '{"released_at":"2024-02-30"}', '{"released_at":"soon"}', '{"life_modifier":"two"}', '{"hand_modifier":"1.5"}']
+    prints = ['u1,"Fire, ""Ice""",12a,ABC', "u2,,,"]
+    prices = ["u1,paper,tcgplayer,retail,normal,2024-03-01,1.5,USD", "u1,paper,x,retail,normal,2024-03-01,,"]
+    bad_prices = ["u1,paper,tcgplayer,retail,normal,2024-03-01,cheap,USD", "u1,paper,tcgplayer,retail,normal,,1.0,USD", "u1,2024-03-01,1.0"]
+    for name, lines in (("cards", good), ("prints", ["card_id,name,collector_number,edition", *prints]), ("prices", prices)):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "part-0"), "w") as f:
+            f.write("\n".join(lines))
+    paths = {"cards": f"{scratch}/cards", "printings": f"{scratch}/prints", "prices": f"{scratch}/prices"}
+    feeds = card_feeds.card_feeds(schema)
+    # Few columns are enough for this test, so cards keep the read ones.
+    shaped = {name: card_feeds.Feed(f.table, f.parse, (lambda rows: rows) if name == "cards" else f.shape) for name, f in feeds.items()}
+    staged = {name: card_feeds.stage_feed(wh, shaped[name], paths[name], extra) for name, extra in
+              (("cards", bad), ("printings", ["u3,name only"] * 100), ("prices", bad_prices))}
+    assert staged == {"cards": (11, 3, 8, True), "printings": (102, 2, 100, False), "prices": (5, 2, 3, True)}
+    rows = {r.id: r for r in wh.read("cards", "staging_cards").collect()}
+    assert (rows["1"].cmc, rows["1"].colors, rows["1"].legalities.standard, rows["2"].hand_modifier) == (2.5, ["G"], "legal", "-1")
+    assert wh.read("cards", "staging_prints").count() == 0
+    assert sorted(r.value for r in wh.read("cards", "rejected_cards").collect()) == sorted(bad)
+    assert wh.read("cards", "rejected_prints").count() == 100
+    assert sorted(r.price or 0 for r in wh.read("cards", "staging_prices").collect()) == [0, 1.5]
+
+
+def test_lost_and_doubled_prices_are_reported_and_fail_the_backfill(spark, scratch, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    tables = {t: read_table(spark, base, t) for t in ("card_catalogue", "printings_feed", "price_feed")}
+    wh = _wh(spark, scratch)
+    fact = card_jobs.backfill(wh, tables, "2024-03-31", scratch)
+    good = fact.count()
+    day = fact.where("dt = DATE'2024-03-10'")
+    one = day.limit(1).collect()[0]
+    # Made-up damage: one price of a day is lost, another one stored three times.
+    rest = day.where(F.col("prices_id") != one.prices_id)
+    other = spark.createDataFrame(rest.limit(1).collect(), rest.schema)
+    wh.replace_partition("cards", "prices", rest.unionByName(other).unionByName(other), "dt", "2024-03-10")
+    with pytest.raises(QualityCheckError, match="on 2024-03-10$"):
+        card_jobs.backfill(wh, tables, "2024-03-31", scratch)
+    wrong = wh.read("cards", "price_reconciliation").where("missing + surplus > 0").agg(F.sum("missing"), F.sum("surplus")).first()
+    assert tuple(wrong) == (1, 2)
+    assert card_jobs.backfill(wh, tables, "2024-03-31", scratch).count() == good
+
+
 def test_first_seen_rerun_adds_no_dimension_copies(spark, scratch, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     cat, log = read_table(spark, base, "song_catalogue"), read_table(spark, base, "play_log")

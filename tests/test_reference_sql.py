@@ -73,6 +73,8 @@ QUERIES = {
     "card_snowflake_daily": card_runs.card_snowflake_daily,
     "card_quality_suite": card_runs.card_quality_suite,
     "card_prices_backfill": card_runs.card_prices_backfill,
+    "stage_card_feeds": card_runs.stage_card_feeds,
+    "price_load_reconciliation": card_runs.price_load_reconciliation,
 }
 
 def test_every_reference_sql_has_a_query():

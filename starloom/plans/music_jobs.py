@@ -8,6 +8,8 @@ dimension versions are chosen and how the fact is keyed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +233,35 @@ def build_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame,
     return wh.read(NS, "songplays_hashed")
 
 
+# ----------------------------------------------------------------------------- erasure
+def forget_users(wh: Warehouse, user_ids: Sequence[int]) -> DataFrame:
+    """Erase users from the hourly star; returns the rows removed from and kept in each table.
+
+    The staged log goes last, so a stopped erasure can simply be repeated. Each table
+    keeps its old rows until the new ones are written; then its folder of earlier contents
+    is cleared too, also where an earlier erasure stopped short of that. Times at which
+    only erased plays started go with them. Logged-out rows stay.
+    """
+    erased = wh.spark.createDataFrame([(u,) for u in set(user_ids)], "user_id bigint")
+    without = lambda df: df.join(erased, "user_id", "left_anti").select(*df.columns)
+    stored = lambda table: wh.read(NS, table)
+    kept = {
+        "songplays": ("songplays_hashed", without),
+        "users": ("users", without),
+        "time": ("time", lambda df: df.join(stored("songplays_hashed").select("start_time").distinct(), "start_time", "left_semi").select(*df.columns)),
+        "staging_events": ("staging_events", without),
+    }
+    report = []
+    for name, (table, rest) in kept.items():
+        before = stored(table).count()
+        if rest(stored(table)).count() < before:
+            wh.replace(NS, table, rest(stored(table)))
+        wh.clear_history(NS, table)
+        after = stored(table).count()
+        report.append((name, before - after, after))
+    return wh.spark.createDataFrame(report, "table_name string, removed bigint, kept bigint")
+
+
 # ----------------------------------------------------------------------------- daily loads
 def file_date(col: str = "source_file"):
     """The YYYY-MM-DD date in a daily log file name, as DATE."""

@@ -8,6 +8,7 @@ returns the job's main table read back from storage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,6 +91,15 @@ def music_quality_suite(spark: SparkSession, base_dir: str, run_hour: str = "202
     return jobs.load_star_hourly(wh, cat, log, run_hour)
 
 
+def forget_users(spark: SparkSession, base_dir: str, user_ids: Sequence[int] = (42,)) -> DataFrame:
+    """Load the star of the whole log, then erase ``user_ids`` from it."""
+    wh = new_warehouse(spark, "forget_users")
+    cat, log = _raw(spark, base_dir)
+    jobs.reset_music(wh, log, cat)
+    jobs.load_star_hourly(wh, cat, log, "2024-04-01T00")
+    return jobs.forget_users(wh, user_ids)
+
+
 def play_log_day_slice(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """The rows of one run date's daily log file."""
     configure(spark)

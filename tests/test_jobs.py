@@ -251,6 +251,38 @@ def test_hourly_run_is_exclusive_and_stores_its_report_before_it_fails(spark, sc
     assert [(r.run_hour, r.table_name) for r in failed.collect()] == [("2024-04-01T01", "songs")]
 
 
+def test_forgotten_users_leave_no_row_in_any_file(spark, scratch, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    cat, log = read_table(spark, base, "song_catalogue"), read_table(spark, base, "play_log")
+    tables = ("staging_events", "songplays_hashed", "users", "time")
+    contents = lambda wh: [sorted(map(repr, wh.read("music", t).collect())) for t in tables]
+    users = [r.user for r in log.where("userId <> ''").groupBy(F.col("userId").cast("long").alias("user")).count().orderBy("count").tail(2)]
+    without = _wh(spark, os.path.join(scratch, "without"))
+    music_jobs.reset_music(without)
+    music_jobs.load_star_hourly(without, cat, log.where(~F.col("userId").isin([str(u) for u in users])), "h")
+    wh = _wh(spark, scratch)
+    music_jobs.reset_music(wh)
+    for _ in range(2):
+        music_jobs.load_star_hourly(wh, cat, log, "h")
+    music_jobs.forget_users(wh, users[:1])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # The second user's erasure stops after its first table is written, and is then repeated.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "clear_history", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            music_jobs.forget_users(wh, users)
+    report = {r.table_name: (r.removed, r.kept) for r in music_jobs.forget_users(wh, users).collect()}
+    assert report["songplays"][0] == 0 < report["users"][0]
+    assert contents(wh) == contents(without)
+    for table in tables[:3]:
+        files = spark.read.schema("user_id bigint").option("recursiveFileLookup", "true").parquet(os.path.join(wh.root, "music", table))
+        assert files.where(F.col("user_id").isin(users)).count() == 0 < files.count()
+    assert all(r.removed == 0 for r in music_jobs.forget_users(wh, [*users, -5]).collect())
+
+
 def test_a_run_that_never_ended_counts_as_dead_after_a_while(spark, scratch):
     with exclusive_run(spark, scratch):
         with pytest.raises(RunInProgressError):

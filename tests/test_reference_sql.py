@@ -62,6 +62,7 @@ QUERIES = {
     "music_lake_partitioned": music_runs.music_lake_partitioned,
     "music_star_hourly": music_runs.music_star_hourly,
     "music_quality_suite": music_runs.music_quality_suite,
+    "forget_users": music_runs.forget_users,
     "play_log_day_slice": music_runs.play_log_day_slice,
     "plays_append_day": music_runs.plays_append_day,
     "users_delete_insert": music_runs.users_delete_insert,
@@ -73,6 +74,7 @@ QUERIES = {
     "card_snowflake_daily": card_runs.card_snowflake_daily,
     "card_quality_suite": card_runs.card_quality_suite,
     "card_prices_backfill": card_runs.card_prices_backfill,
+    "price_change_history": card_runs.price_change_history,
     "stage_card_feeds": card_runs.stage_card_feeds,
     "price_load_reconciliation": card_runs.price_load_reconciliation,
 }

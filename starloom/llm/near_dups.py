@@ -3,13 +3,16 @@
 Documents are linked when their sets of word shingles are similar enough. One
 hash of each shingle fills all bins of a signature; bins that stay empty copy
 another bin chosen by a fixed random sequence (optimal densification). Bands of
-the signature put likely partners into common buckets. A bucket doesn't
-pair its members: they are compared with one centre, which joins nearly all of
-them to its component. Members of other components leave the search once their
-own shingles prove that no partner elsewhere can reach the threshold; the few
-that remain meet more centres in each further round. The rounds end when no
-bucket is left in doubt, so a link between two members of a bucket can't be
-lost however large the bucket is.
+the signature put likely partners into common buckets. A bucket doesn't pair its
+members: each is compared with one centre, the member that shares most buckets with
+others, which joins nearly all copies of a text to one component.
+
+Members that share a bucket with another component may still link to it. They are
+paired only where their rarest shingles meet: two sets as similar as wanted must have
+a shingle in common among the few that each can do without. A copy too far from the
+centre has that many shingles of its own, so it doesn't meet the centre's whole
+component. No link between members of a bucket is lost, however large the bucket is.
+Many copies of one text that is itself missing can still meet each other in pairs.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from starloom.llm import text as tx
 from starloom.llm.components import connected_components
 from starloom.session import checkpoint_dir
 
-# Centres per bucket grow by this factor each round; few members are left by then.
-GROWTH = 8
+# Set sizes of one class differ by about two percent.
+SIZE_CLASSES = 50
+
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 32, rows: int = 4) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``docs (doc_id, text)``.
@@ -35,7 +39,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     ``shingle_words`` words has its whole word sequence as its only shingle.
     Documents are linked when ``100 * common >= percent * united`` shingles, and
     ``component_id`` is the smallest id reachable over links. Texts that are
-    null or hold no word link to nothing. Other columns are ignored. Two texts
+    null or hold no word link to nothing. Ids must be unique. Other columns are ignored. Two texts
     at the threshold miss a common bucket with a chance of about
     ``(1 - (percent / 100) ** rows) ** bands``: 6e-11 at 85 percent.
     """
@@ -62,64 +66,42 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 
 def _linked(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Components over all links between members of a common bucket.
-
-    A centre is the member that has ``met`` the most others: at first over all its
-    buckets, which in a group of edited copies finds the text nearest to the
-    original, and later those in its bucket that it may still link to.
+    """Components over all links between members of a common bucket; ``met`` counts the others a member shares buckets with."""
+    centres = members.groupBy("bucket").agg(F.min_by(F.struct("rep", "n"), F.struct(-F.col("met"), "rep")).alias("c"))
+    stars = (members.join(centres, "bucket")
+             .where((F.col("rep") != F.col("c.rep")) & (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")))
+             .select(F.least("c.rep", "rep").alias("a"), F.greatest("c.rep", "rep").alias("b")).distinct())
+    links = _similar(stars, shingles, percent).checkpoint()
+    labels = connected_components(links).withColumnRenamed("id", "rep")
+    placed = members.join(labels, "rep", "left").select("bucket", "rep", "n", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    doubtful = placed.join(mixed, "bucket").select("rep", "n", "component").distinct().checkpoint()
+    more = _similar(_meetings(doubtful, shingles, percent), shingles, percent)
+    return connected_components(links.union(more))
+
+
+def _meetings(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members in different components that may reach the threshold, by their rarest shingles.
+
+    Shingles are put in one order, rare ones first. If the first one that two sets share
+    comes after ``at`` others in one of them, they share at most ``n - at``, which limits the size
+    ``most`` of the other. Pairs are looked up by shingle and class of size, the larger set first.
     """
-    links, points = None, 1
-    members = members.withColumns({"component": F.col("rep"), "open": F.col("n")})
-    shared = F.least("open", "c.open")
-    while True:
-        point = F.pmod(F.xxhash64("rep"), F.lit(points))
-        centres = members.groupBy("bucket", point.alias("point")).agg(
-            F.min_by(F.struct("rep", "component", "n", "open"), F.struct(-F.col("met"), "rep")).alias("c")).select("bucket", "c")
-        stars = (members.join(centres, "bucket")
-                 .where((F.col("component") != F.col("c.component"))
-                        & (100 * shared >= percent * (F.col("n") + F.col("c.n") - shared)))
-                 .select(F.least("c.rep", "rep").alias("a"), F.greatest("c.rep", "rep").alias("b")).distinct())
-        found = _similar(stars, shingles, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-        labels = connected_components(links).checkpoint()
-        rest = (members.drop("component").join(centres.select("bucket", F.col("c.rep").alias("rep")), ["bucket", "rep"], "anti")
-                .join(labels.withColumnRenamed("id", "rep"), "rep", "left")
-                .withColumn("component", F.coalesce("component", "rep")))
-        members = _in_doubt(rest, percent).checkpoint()
-        shingles = shingles.join(members.select("rep").distinct(), "rep").checkpoint()
-        members = _in_doubt(_opened(members, shingles), percent).checkpoint()
-        if members.isEmpty():
-            return labels
-        points *= GROWTH
-
-
-def _in_doubt(members: DataFrame, percent: int) -> DataFrame:
-    """Members that may still link to another component of their bucket; ``met`` counts such partners.
-
-    Two members share at most the smaller of their ``open`` counts. Partners are
-    looked up by kind, one for each pair of ``n`` and ``open`` in a bucket, so the
-    list beside a member follows the variety of sizes and not the number of members.
-    """
-    kinds = (members.groupBy("bucket", "n", "open")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-             .groupBy("bucket").agg(F.collect_list(F.struct("n", "open", "low", "high", "size")).alias("kinds")))
-
-    def partners(total, kind):
-        common = F.least("open", kind["open"])
-        other = (kind["low"] != F.col("component")) | (kind["high"] != F.col("component"))
-        return total + F.when(other & (100 * common >= percent * (F.col("n") + kind["n"] - common)), kind["size"]).otherwise(0)
-
-    return (members.join(kinds, "bucket").withColumn("met", F.aggregate("kinds", F.lit(0).cast("long"), partners))
-            .drop("kinds").where("met > 0"))
-
-
-def _opened(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Set ``open`` to the number of a member's shingles that some other component has too."""
-    owners = members.select("rep", "component").distinct().join(shingles, "rep")
-    each = owners.select("rep", "component", F.explode("shingles").alias("s"))
-    common = (each.groupBy("s").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-              .where("low < high").select("s"))
-    return members.drop("open").join(each.join(common, "s").groupBy("rep").agg(F.count("*").alias("open")), "rep")
+    each = members.join(shingles, "rep").select("rep", "n", "component", F.explode("shingles").alias("s"))
+    known = each.groupBy("s").agg(F.count("*").alias("held"), (F.min("component") < F.max("component")).alias("crosses"))
+    spare = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    rare = (each.join(known, "s").groupBy("rep", "n", "component").agg(F.sort_array(F.collect_list(F.struct("held", "s", "crosses"))).alias("found"))
+            .select("rep", "n", "component", F.posexplode(F.slice("found", F.lit(1), spare.cast("int"))).alias("at", "f")).where("f.crosses")
+            .select("rep", "n", "component", "f.s", F.floor((100 + percent) * (F.col("n") - F.col("at")) / percent - F.col("n")).alias("most")))
+    size_class = lambda n: F.floor(F.log(n) * SIZE_CLASSES).cast("int")
+    least, most = F.ceil(percent * F.col("n") / 100), F.least("most", "n")
+    larger = (rare.where(least <= most).select(F.struct("rep", "n", "component", "most").alias("x"), "s",
+                                               F.explode(F.sequence(size_class(least), size_class(most))).alias("size")))
+    smaller = rare.select(F.struct("rep", "n", "component", "most").alias("y"), "s", size_class(F.col("n")).alias("size"))
+    return (larger.join(smaller, ["s", "size"])
+            .where((F.col("x.component") != F.col("y.component")) & (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most"))
+                   & (F.struct("y.n", "y.rep") < F.struct("x.n", "x.rep")))
+            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct())
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -138,7 +120,7 @@ def _distinct_shingles(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     for first, end, data, offsets in tx.text_slices(column):
         data = tx.lower_ascii(data)
         starts, ends, firsts = tx.word_bounds(data, offsets, table)
-        hashes, before = tx.shingle_hashes(tx.run_hashes(data, starts, ends), firsts, size)
+        hashes, before = tx.shingle_hashes(tx.word_hashes(data, starts, ends), firsts, size)
         for i in range(end - first):
             yield np.unique(hashes[before[i] : before[i + 1]])
 

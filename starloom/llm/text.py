@@ -75,6 +75,24 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes between each pair of bounds, eight at a time.
+
+    Every eight bytes are scrambled together with their place, so that no pattern
+    of bytes cancels out as it can in the sums of ``run_hashes``.
+    """
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
+    sizes = ends - starts
+    parts = (sizes + 7) // 8
+    first = np.cumsum(parts) - parts
+    place = np.arange(parts.sum()) - np.repeat(first, parts)
+    left = np.minimum(np.repeat(sizes, parts) - 8 * place, 8).astype(np.uint64)
+    values = eights[np.repeat(starts, parts) + 8 * place] & (np.uint64(2**64 - 1) >> (np.uint64(64) - 8 * left))
+    scrambled = mix(mix(values + _BASE) ^ mix(place.astype(np.uint64) * _BASE + left))
+    return mix(np.add.reduceat(scrambled, first) + sizes.astype(np.uint64)) if len(sizes) else np.empty(0, np.uint64)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """Lower-case A-Z and leave every other byte alone."""
     return data + (((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) << 5)

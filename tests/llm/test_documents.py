@@ -79,6 +79,35 @@ def test_near_duplicates_of_few_shingles(spark):
         assert found == {1: (3, 1), 2: (4, component), 3: (3, 3)}
 
 
+def test_links_across_the_components_of_a_large_group(spark):
+    """Made-up edits of one text: some near it, some only near each other, some near nothing."""
+    random_ = random.Random(8)
+    words = [f"w{i}" for i in range(120)]
+    far = words[:20] + [f"far{i}" for i in range(9)] + words[29:]
+    texts = []
+    for k in range(160):
+        text = list(random_.choice([words, words, far]))
+        for at in random_.sample(range(120), random_.choice([0, 1, 3, 6, 9])):
+            text[at] = f"new{random_.randrange(400)}"
+        texts.append(" ".join(text[random_.choice([0, 0, 4]):]))
+    # Two made-up words that a plain polynomial hash takes for one another.
+    swapped = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    texts += [swapped, swapped.translate(str.maketrans("ab", "ba"))]
+    sets = []
+    for text in texts:
+        own = text.split()
+        sets.append({tuple(own[i:i + 3]) for i in range(max(1, len(own) - 2))})
+    part = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and part[a] != part[b]:
+                low, high = sorted((part[a], part[b]))
+                part = [low if p == high else p for p in part]
+    assert 3 < len(set(part)) < 150
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert rows(near_dups.near_duplicates(table, 3, 85), "component_id") == {i: (p,) for i, p in enumerate(part)}
+
+
 def test_exact_duplicates_across_and_within_batches(docs, empty):
     groups = collections.defaultdict(list)
     for i, t in by_id().items():

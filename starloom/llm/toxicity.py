@@ -147,8 +147,10 @@ def score_toxicity(docs: DataFrame, chain: Chain, categories: list[str]) -> Data
 
     def score(batches):
         for batch in batches:
-            found = model.value.predict(word_features(batch.column("text"))).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(p) for p in found.T)], ["doc_id", *categories])
+            for first, end, _, _ in tx.text_slices(batch.column("text")):
+                found = model.value.predict(word_features(batch.column("text")[first:end])).astype(np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[first:end], *(pa.array(p) for p in found.T)], ["doc_id", *categories])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, " + ", ".join(f"{c} double" for c in categories))

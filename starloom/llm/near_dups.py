@@ -92,11 +92,14 @@ def _meetings(members: DataFrame, shingles: DataFrame, percent: int) -> DataFram
     spare = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
     rare = (each.join(known, "s").groupBy("rep", "n", "component").agg(F.sort_array(F.collect_list(F.struct("held", "s", "crosses"))).alias("found"))
             .select("rep", "n", "component", F.posexplode(F.slice("found", F.lit(1), spare.cast("int"))).alias("at", "f")).where("f.crosses")
-            .select("rep", "n", "component", "f.s", F.floor((100 + percent) * (F.col("n") - F.col("at")) / percent - F.col("n")).alias("most")))
+            .select("rep", F.col("n").cast("int").alias("n"), "component", "f.s", F.floor((100 + percent) * (F.col("n") - F.col("at")) / percent - F.col("n")).cast("int").alias("most"))
+            .checkpoint())
     size_class = lambda n: F.floor(F.log(n) * SIZE_CLASSES).cast("int")
     least, most = F.ceil(percent * F.col("n") / 100), F.least("most", "n")
-    larger = (rare.where(least <= most).select(F.struct("rep", "n", "component", "most").alias("x"), "s",
-                                               F.explode(F.sequence(size_class(least), size_class(most))).alias("size")))
+    present = rare.groupBy("s").agg(F.collect_set(size_class(F.col("n"))).alias("sizes"), F.count("*").alias("held")).where("held > 1")
+    larger = (rare.where(least <= most).join(present, "s")
+              .select(F.struct("rep", "n", "component", "most").alias("x"), "s",
+                      F.explode(F.filter("sizes", lambda size: size.between(size_class(least), size_class(most)))).alias("size")))
     smaller = rare.select(F.struct("rep", "n", "component", "most").alias("y"), "s", size_class(F.col("n")).alias("size"))
     return (larger.join(smaller, ["s", "size"])
             .where((F.col("x.component") != F.col("y.component")) & (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most"))

@@ -30,8 +30,6 @@ FACT_COLUMNS = ("prices_id", "card_id", "online_paper", "store", "price_type", "
 
 # ----------------------------------------------------------------------------- price feed
 def _stores(price_feed: DataFrame) -> DataFrame:
-    # Parsing the nested documents is the CPU-heavy step; a feed landed as fewer
-    # files than cores is spread over them first (no shuffle otherwise).
     doc = price_feed.select("uuid", "prices").select(
         F.col("uuid").alias("card_id"), F.from_json("prices", _DOC_SCHEMA).alias("doc"))
     # explode_outer plus a null-key filter keeps the same rows as explode (map keys

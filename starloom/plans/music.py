@@ -125,12 +125,17 @@ def _fact_select(df: DataFrame, start_time, extra=()) -> DataFrame:
                      F.col("userAgent").alias("user_agent"))
 
 
-def fact_plays_lookup(catalogue: DataFrame, play_log: DataFrame) -> DataFrame:
-    """One row per play line; ids of the lowest exactly matching song id, or nulls."""
-    matched = lookup_first_match(
-        plays(play_log), catalogue.select("title", "artist_name", "duration", "song_id", "artist_id"),
+def lookup_song(play_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Plays with ``song_id`` and ``artist_id`` of the lowest song id matching title, artist and length exactly, or nulls."""
+    return lookup_first_match(
+        play_rows, catalogue.select("title", "artist_name", "duration", "song_id", "artist_id"),
         [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
         pick=["song_id", "artist_id"], order=["song_id"])
+
+
+def fact_plays_lookup(catalogue: DataFrame, play_log: DataFrame) -> DataFrame:
+    """One row per play line; ids of the lowest exactly matching song id, or nulls."""
+    matched = lookup_song(plays(play_log), catalogue)
     return _fact_select(matched, epoch_millis("ts"), [F.col("itemInSession").alias("item_in_session")])
 
 
@@ -381,10 +386,7 @@ def top_songs_per_day(catalogue: DataFrame, play_log: DataFrame, k: int = 10) ->
     """
     from pyspark.sql import Window
 
-    matched = lookup_first_match(
-        plays(play_log), catalogue.select("title", "artist_name", "duration", "song_id", "artist_id"),
-        [("song", "title"), ("artist", "artist_name"), ("length", "duration")],
-        pick=["song_id", "artist_id"], order=["song_id"])
+    matched = lookup_song(plays(play_log), catalogue)
     daily = (matched.where(F.col("song_id").isNotNull())
              .groupBy(F.to_date(epoch_millis("ts")).alias("day"), "song_id", "artist_id")
              .agg(F.max("song").alias("title"), F.max("artist").alias("artist_name"),

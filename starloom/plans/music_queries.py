@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans import churn, songs
 from starloom.plans import music as m
 from starloom.session import configure
 from starloom.sources import read_table
@@ -149,3 +150,21 @@ def top_songs_per_day(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     """The most played catalogue songs of every day in the log."""
     cat, log = _inputs(spark, base_dir)
     return m.top_songs_per_day(cat, log, k)
+
+
+def songs_played_together(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The songs most often heard in the same sessions as each played song."""
+    cat, log = _inputs(spark, base_dir)
+    return songs.songs_played_together(cat, log, k)
+
+
+def catalogue_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Played songs that the catalogue lacks or records differently, with the nearest one."""
+    cat, log = _inputs(spark, base_dir)
+    return songs.catalogue_gaps(cat, log)
+
+
+def churn_risk(spark: SparkSession, base_dir: str, cutoff: str = "2024-03-25") -> DataFrame:
+    """Each current user's risk of cancelling in the week from ``cutoff``; logs how well it separates."""
+    _, log = _inputs(spark, base_dir)
+    return churn.report_separation(churn.churn_risk(log, cutoff))

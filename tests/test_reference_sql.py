@@ -52,6 +52,8 @@ QUERIES = {
     "user_level_history": music_queries.user_level_history,
     "user_engagement": music_queries.user_engagement,
     "top_songs_per_day": music_queries.top_songs_per_day,
+    "songs_played_together": music_queries.songs_played_together,
+    "catalogue_gaps": music_queries.catalogue_gaps,
     "table_row_counts": table_checks.table_row_counts,
     "repeated_keys": table_checks.repeated_keys,
     "duplicate_surplus": table_checks.duplicate_surplus,

@@ -1,8 +1,7 @@
 """Who is about to leave: the chance that a user cancels within the next week.
 
 A logistic model learns from every earlier week: what users had done until its start, and
-whether they cancelled in it. Its sums are taken over decimals, so the order in which
-tasks add them never changes a risk.
+whether they cancelled in it.
 """
 
 from __future__ import annotations
@@ -10,9 +9,11 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.music import CHURN_PAGE, PLAY_PAGE, user_id
@@ -22,8 +23,8 @@ WEEK_MS = 7 * 24 * 3600 * 1000
 # Pages counted in each week, by column.
 WEEK_PAGES = {"plays": PLAY_PAGE, "adverts": "Roll Advert", "thumbs_down": "Thumbs Down", "thumbs_up": "Thumbs Up"}
 FEATURES = ("plays", "adverts", "thumbs_down", "thumbs_up", "sessions", "earlier_plays", "idle_weeks", "paid")
-# Strength of the pull of all weights towards 0; few cancellations support only small weights.
-RIDGE = 1.0
+# Pull of all weights towards 0; few cancellations support only small weights.
+RIDGE = 0.01
 
 log = logging.getLogger(__name__)
 
@@ -61,49 +62,16 @@ def user_weeks(actions: DataFrame, cutoff_ms: int) -> DataFrame:
         F.when(F.col("week") > 0, F.coalesce(F.col("left") == F.col("week") - 1, F.lit(False)).cast("double")).alias("cancelled")))
 
 
-def _chance(weights: np.ndarray) -> Column:
-    score = F.lit(float(weights[0]))
-    for name, w in zip(FEATURES, weights[1:]):
-        score = score + F.col(name) * F.lit(float(w))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.greatest(F.least(score, F.lit(30.0)), F.lit(-30.0))))
+def _risks(examples: DataFrame, current: DataFrame) -> DataFrame:
+    """Current users with the chance that a logistic model gives, learned from earlier weeks.
 
-
-def fit_chances(examples: DataFrame, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic model of ``cancelled``, the constant first, by Newton's method.
-
-    Each step is one aggregate over all examples that returns some fifty sums. A step that
-    makes the fit worse is halved.
+    Tasks add up numbers in any order, so the last digits of a chance may differ between
+    runs; risks are rounded well above them.
     """
-    x = [F.lit(1.0), *[F.col(name) for name in FEATURES]]
-    n = len(x)
-    exact = lambda c: F.sum(c.cast("decimal(20,12)")).cast("double")
-    pull = np.full(n, RIDGE)
-    pull[0] = 1e-6
-
-    def measure(w: np.ndarray):
-        rows = examples.withColumn("p", _chance(w))
-        p, y = F.col("p"), F.col("cancelled")
-        sums = [exact(F.log(F.when(y == 1, p).otherwise(1 - p))), *[exact((y - p) * c) for c in x],
-                *[exact(p * (1 - p) * x[i] * x[j]) for i in range(n) for j in range(i + 1)]]
-        got = np.array(rows.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first(), float)
-        curve = np.zeros((n, n))
-        curve[np.tril_indices(n)] = got[n + 1:]
-        curve = curve + np.tril(curve, -1).T
-        return got[0] - (pull * w * w).sum() / 2, got[1:n + 1] - pull * w, curve + np.diag(pull)
-
-    weights = np.zeros(n)
-    fit, slope, curve = measure(weights)
-    step = np.linalg.solve(curve, slope)
-    for _ in range(steps):
-        if np.abs(step).max() < 1e-4:
-            break
-        new = measure(weights + step)
-        if new[0] < fit:
-            step = step / 2
-            continue
-        weights, (fit, slope, curve) = weights + step, new
-        step = np.linalg.solve(curve, slope)
-    return weights
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    model = LogisticRegression(labelCol="cancelled", regParam=RIDGE, tol=1e-10, maxIter=200).fit(features.transform(examples))
+    return (model.transform(features.transform(current))
+            .withColumn("risk", F.round(vector_to_array("probability")[1], 6)))
 
 
 def churn_risk(play_log: DataFrame, cutoff: str = "2024-03-25") -> DataFrame:
@@ -119,12 +87,13 @@ def churn_risk(play_log: DataFrame, cutoff: str = "2024-03-25") -> DataFrame:
                .where("user_id IS NOT NULL AND ts IS NOT NULL"))
     weeks = user_weeks(actions.distinct(), at).checkpoint()
     examples = weeks.where("week > 0")
+    current = weeks.where("week = 0")
     learnable = not examples.where("cancelled = 1").isEmpty()
-    risk = _chance(fit_chances(examples)) if learnable else F.lit(0.0)
+    scored = _risks(examples, current) if learnable else current.withColumn("risk", F.lit(0.0))
     churned = (actions.where((F.col("page") == CHURN_PAGE) & (F.col("ts") >= at) & (F.col("ts") < at + WEEK_MS))
                .select("user_id", F.lit(True).alias("churned")).distinct())
-    return (weeks.where("week = 0").join(churned, "user_id", "left")
-            .select("user_id", F.coalesce("churned", F.lit(False)).alias("churned"), risk.alias("risk")))
+    return (scored.join(churned, "user_id", "left")
+            .select("user_id", F.coalesce("churned", F.lit(False)).alias("churned"), "risk"))
 
 
 def separation(risks: DataFrame) -> float | None:

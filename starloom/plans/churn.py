@@ -1,6 +1,6 @@
-"""Who is about to leave: the chance that a user cancels within the next week.
+"""Cancellations: who is about to leave, and how many of each week's new users have left.
 
-A logistic model learns from every earlier week: what users had done until its start, and
+For the risk of leaving within a week, a logistic model learns from every earlier week: what users had done until its start, and
 whether they cancelled in it.
 """
 
@@ -16,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.plans.music import CHURN_PAGE, PLAY_PAGE, user_id
+from starloom.functions import epoch_millis
+from starloom.plans.music import CHURN_PAGE, PLAY_PAGE, known_users, plays, user_id
 from starloom.session import checkpoint_dir
 
 WEEK_MS = 7 * 24 * 3600 * 1000
@@ -109,3 +110,24 @@ def report_separation(risks: DataFrame) -> DataFrame:
     risks = risks.checkpoint()
     log.info("churned users have the higher risk in %s of all pairs with another user", separation(risks))
     return risks
+
+
+def churn_by_cohort(play_log: DataFrame) -> DataFrame:
+    """Users, cancellations and plays before them per week of registration and latest level.
+
+    ``cohort_week`` is the Monday of a user's earliest registration, null when there is
+    none. ``avg_plays_before_churn`` covers users who cancelled, also those without plays.
+    """
+    actions = known_users(play_log)
+    users = actions.groupBy("userId").agg(
+        F.trunc(F.to_date(epoch_millis(F.min("registration"))), "week").alias("cohort_week"),
+        F.max(F.struct("ts", "sessionId", "itemInSession", "level"))["level"].alias("level"),
+        F.min(F.when(F.col("page") == CHURN_PAGE, F.col("ts"))).alias("left_at"))
+    before = (plays(actions).select("userId", "ts", "sessionId", "itemInSession")
+              .join(users.where("left_at IS NOT NULL").select("userId", "left_at"), "userId").where("ts < left_at")
+              .select("userId", "sessionId", "itemInSession").distinct().groupBy("userId").agg(F.count(F.lit(1)).alias("plays")))
+    left = F.col("left_at").isNotNull()
+    return (users.join(before, "userId", "left").groupBy("cohort_week", "level")
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if(left).alias("churned"),
+                 F.avg(F.when(left, F.coalesce("plays", F.lit(0)))).alias("avg_plays_before_churn"))
+            .select("cohort_week", "level", "users", "churned", (F.col("churned") / F.col("users")).alias("churn_rate"), "avg_plays_before_churn"))

@@ -168,3 +168,9 @@ def churn_risk(spark: SparkSession, base_dir: str, cutoff: str = "2024-03-25") -
     """Each current user's risk of cancelling in the week from ``cutoff``; logs how well it separates."""
     _, log = _inputs(spark, base_dir)
     return churn.report_separation(churn.churn_risk(log, cutoff))
+
+
+def churn_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate and plays before churn per registration week and level."""
+    _, log = _inputs(spark, base_dir)
+    return churn.churn_by_cohort(log)

@@ -54,6 +54,7 @@ QUERIES = {
     "top_songs_per_day": music_queries.top_songs_per_day,
     "songs_played_together": music_queries.songs_played_together,
     "catalogue_gaps": music_queries.catalogue_gaps,
+    "churn_by_cohort": music_queries.churn_by_cohort,
     "table_row_counts": table_checks.table_row_counts,
     "repeated_keys": table_checks.repeated_keys,
     "duplicate_surplus": table_checks.duplicate_surplus,

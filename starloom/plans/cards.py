@@ -40,22 +40,27 @@ def _stores(price_feed: DataFrame) -> DataFrame:
     return channels.select("card_id", "online_paper", F.explode("stores").alias("store", "entries"))
 
 
-def price_leaves(price_feed: DataFrame, distinct: bool = True) -> DataFrame:
+def price_leaves(price_feed: DataFrame, distinct: bool = True, only_day: str | None = None) -> DataFrame:
     """One row per distinct price leaf with the store's currency.
 
     The store's own ``currency`` entry is not a leaf; empty objects and ``{}``
     documents give no rows; a JSON null price gives a null price. Callers that
     deduplicate later anyway (the price fact) or only need distinct dates or
     extremes pass ``distinct=False``, which saves a full shuffle of the largest
-    table.
+    table. ``only_day`` (``yyyy-MM-dd``) looks up that day's prices instead of
+    listing those of all days.
     """
     stores = _stores(price_feed)
     types = stores.select("card_id", "online_paper", "store",
                           F.explode("entries").alias("price_type", "body")).where(F.col("price_type") != "currency")
     cards = types.select("card_id", "online_paper", "store", "price_type",
                          F.explode(F.from_json("body", _PRICE_TYPE_SCHEMA)).alias("card_type", "days"))
-    leaves = cards.select("card_id", "online_paper", "store", "price_type", "card_type",
-                          F.explode("days").alias("day", "price"))
+    if only_day is None:
+        prices = [F.explode("days").alias("day", "price")]
+    else:
+        cards = cards.where(F.map_contains_key("days", F.lit(only_day)))
+        prices = [F.lit(only_day).alias("day"), F.try_element_at("days", F.lit(only_day)).alias("price")]
+    leaves = cards.select("card_id", "online_paper", "store", "price_type", "card_type", *prices)
     out = leaves.select("card_id", "online_paper", "store", "price_type", "card_type",
                         F.to_date("day", "yyyy-MM-dd").alias("dt"), "price",
                         map_values("store", STORE_CURRENCY).alias("currency"))
@@ -109,7 +114,7 @@ def prices_fact(leaves: DataFrame, xwalk: DataFrame) -> DataFrame:
 
 def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed: DataFrame, day: str) -> DataFrame:
     """One day's prices mapped to catalogue ids, under the hashed key."""
-    leaves = price_leaves(price_feed, distinct=False).where(F.col("dt") == F.to_date(F.lit(day)))
+    leaves = price_leaves(price_feed, distinct=False, only_day=day)
     return prices_fact(leaves, crosswalk(printings(printings_feed), catalogue))
 
 

@@ -12,7 +12,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def repeated_line_runs(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """Return ``doc_id, dropped`` for each document that repeats a line of an earlier one.
 
-    ``docs`` has ``doc_id`` and ``text``; lines end at a line feed. A line's key
+    ``docs`` has ``doc_id`` and ``text``; ids must be unique, as documents that share
+    one would lose each other's lines. Lines end at a line feed. A line's key
     is the line without outer white space and with A-Z in lower case. A key of
     ``min_chars`` characters or more that several documents hold stays in the
     document with the smallest id only, wherever it stands there. ``dropped``

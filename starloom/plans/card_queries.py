@@ -149,3 +149,10 @@ def set_price_index(spark: SparkSession, base_dir: str, online_paper: str = "pap
 def price_arbitrage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cheapest and dearest store of every multi-store price, over every feed date."""
     return c.price_arbitrage(all_prices_fact(spark, base_dir))
+
+
+def price_forecast_backtest(spark: SparkSession, base_dir: str, cutoff: str = "2024-03-24", horizon_days: int = 7) -> DataFrame:
+    """Errors of the card price forecasts made at ``cutoff``, beside repeating the last known price."""
+    from starloom.plans.forecast import forecast_errors
+
+    return forecast_errors(c.price_leaves(_t(spark, base_dir, "price_feed")), cutoff, horizon_days)

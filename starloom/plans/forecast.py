@@ -98,6 +98,25 @@ def forecast_prices(fact: DataFrame, horizon_days: int = 7, damping: float | Non
                          F.round(value, 4).alias("forecast_price"))
 
 
+def forecast_errors(prices: DataFrame, cutoff: str, horizon_days: int = 7) -> DataFrame:
+    """How far forecasts made at ``cutoff`` miss the prices of the days after it, per store and days ahead.
+
+    ``naive_error`` is the mean absolute error of repeating the last known price,
+    ``forecast_error`` that of ``forecast_prices``, its damping included, learned from
+    prices up to the cutoff only. Series without such a price aren't tested.
+    """
+    points = series_points(prices.fillna("", ["currency"]))
+    day = F.lit(cutoff).cast("date")
+    history = points.where(F.col("dt") <= day)
+    damping, _ = backtest_damping(history, horizon_days)
+    tested = (points.where((F.col("dt") > day) & (F.col("dt") <= F.date_add(day, horizon_days)))
+              .join(fit_trends(history), list(SERIES)))
+    miss = lambda forecast: F.avg(F.abs(forecast - F.col("price")))
+    return (tested.groupBy("store", F.datediff("dt", day).alias("days_ahead"))
+            .agg(F.count(F.lit(1)).alias("prices"), miss(F.col("last_price")).alias("naive_error"),
+                 miss(_projected(tested, F.col("dt"), F.lit(float(damping)))).alias("forecast_error")))
+
+
 def price_moves(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest day-over-day price moves per store and card type.
 

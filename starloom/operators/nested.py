@@ -7,8 +7,6 @@ generator; the loop on the Spark driver runs once per nesting level, not per row
 
 from __future__ import annotations
 
-from typing import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +27,30 @@ def _json_text(v: Column) -> Column:
     return F.when(whole_decimal, F.concat(F.to_json(v), F.lit(".0"))).otherwise(F.to_json(v))
 
 
-def _levels(df: DataFrame, id_col: str, json_col: str, max_depth: int | None) -> Iterator[tuple[int, DataFrame]]:
-    """Yield ``(level, rows)`` with ``id, path, key, value`` for each object level."""
+def _nodes(df: DataFrame, id_col: str, json_col: str, max_depth: int | None) -> DataFrame:
+    """Values where the descent into each JSON object ends: ``_id, _path, _v``.
+
+    These are all leaves, empty objects and, at ``max_depth``, objects left whole. Each
+    level's step puts the entries of an object in its place and keeps other values, so
+    the steps form one pipeline over the documents, and no level is stored.
+    """
     spark = df.sparkSession
-    frontier = (df.select(F.col(id_col).alias("_id"), F.try_parse_json(F.col(json_col)).alias("_v"))
-                .where(_is_object(F.col("_v")))
-                .select("_id", F.array().cast("array<string>").alias("_path"), "_v"))
+    nodes = df.select(F.col(id_col).alias("_id"), F.array().cast("array<string>").alias("_path"),
+                      F.try_parse_json(F.col(json_col)).alias("_v"))
     level = 0
     while max_depth is None or level < max_depth:
-        level += 1
-        step = (frontier.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
-                .select("_id", F.concat(F.col("_path"), F.array(F.col("key"))).alias("_path"),
-                        F.col("key").alias("_key"), F.col("value").alias("_v")))
-        step = step.persist()
-        yield level, step
-        frontier = step.where(_is_object(F.col("_v")))
-        if frontier.isEmpty():
+        # Only entries of the level above can hold further levels.
+        open_ = F.when(F.size("_path") == level, F.col("_v")).outer()
+        entries = nodes.lateralJoin(spark.tvf.variant_explode_outer(open_))
+        if entries.where(F.col("key").isNotNull()).isEmpty():
             break
+        level += 1
+        # Items of a list have no key; the list stays whole, once.
+        is_entry = F.col("key").isNotNull()
+        nodes = (entries.where(is_entry | (F.coalesce("pos", F.lit(0)) == 0))
+                 .select("_id", F.when(is_entry, F.concat("_path", F.array("key"))).otherwise(F.col("_path")).alias("_path"),
+                         F.when(is_entry, F.col("value")).otherwise(F.col("_v")).alias("_v")))
+    return nodes.where(F.size("_path") > 0)
 
 
 def flatten_leaves(df: DataFrame, id_col: str, json_col: str, max_depth: int | None = None) -> DataFrame:
@@ -55,25 +60,15 @@ def flatten_leaves(df: DataFrame, id_col: str, json_col: str, max_depth: int | N
     (the leaf as compact JSON text; JSON null gives ``null``). Arrays are leaves;
     empty objects give no row.
     """
-    parts = []
-    for _, step in _levels(df, id_col, json_col, max_depth):
-        parts.append(step.where(~_is_object(F.col("_v")))
-                     .select(F.col("_id").alias(id_col), F.col("_path").alias("path"),
-                             F.size("_path").alias("depth"), _json_text(F.col("_v")).alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (_nodes(df, id_col, json_col, max_depth).where(~_is_object(F.col("_v")))
+            .select(F.col("_id").alias(id_col), F.col("_path").alias("path"), F.size("_path").alias("depth"),
+                    _json_text(F.col("_v")).alias("value")))
 
 
 def key_census(df: DataFrame, id_col: str, json_col: str, max_depth: int | None = None) -> DataFrame:
     """Distinct ``(level, key)`` pairs of object keys; level 1 is the root's keys."""
-    parts = [step.select(F.lit(level).cast("int").alias("level"), F.col("_key").alias("key")).distinct()
-             for level, step in _levels(df, id_col, json_col, max_depth)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    keys = _nodes(df, id_col, json_col, max_depth).select(F.posexplode("_path").alias("level", "key"))
+    return keys.select((F.col("level") + 1).alias("level"), "key").distinct()
 
 
 def zip_explode(df: DataFrame, ids_col: str, names_col: str, cap: int | None = None,

@@ -111,6 +111,14 @@ def test_flatten_leaves_and_census(spark):
     assert census == [(1, "a"), (1, "d"), (1, "e"), (1, "f"), (2, "b"), (2, "c")]
 
 
+def test_key_census_stores_no_level_of_the_documents(spark):
+    df = spark.createDataFrame([("u", '{"a": {"b": {"c": 1}}}'), ("v", "[{\"x\": 1}]")], "id string, doc string")
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    census = key_census(df, "id", "doc")
+    assert sorted(tuple(r) for r in census.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == held
+
+
 def test_zip_explode_pairs_ids_with_names(spark):
     df = spark.createDataFrame([(["x", "y"], "Ann"), (["a", "b", "c", "d"], "P & Q & R & S"), ([], "Z")],
                                "ids array<string>, names string")

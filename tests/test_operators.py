@@ -119,6 +119,15 @@ def test_key_census_stores_no_level_of_the_documents(spark):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) == held
 
 
+def test_flatten_leaves_stores_no_level_and_keeps_lists_whole(spark):
+    df = spark.createDataFrame([("u", '{"a": {"b": [{"c": 1}, {"c": 2}]}}'), ("v", '{"a": {"b": 3}}')], "id string, doc string")
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    leaves = sorted((r.id, r.value) for r in flatten_leaves(df, "id", "doc").collect())
+    assert leaves == [("u", '[{"c":1},{"c":2}]'), ("v", "3")]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == held
+    assert [r.value for r in flatten_leaves(df, "id", "doc", max_depth=1).collect()] == []
+
+
 def test_zip_explode_pairs_ids_with_names(spark):
     df = spark.createDataFrame([(["x", "y"], "Ann"), (["a", "b", "c", "d"], "P & Q & R & S"), ([], "Z")],
                                "ids array<string>, names string")

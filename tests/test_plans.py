@@ -5,6 +5,7 @@ import os
 import pytest
 
 from starloom.plans import card_queries, music_queries, music_runs, session_queries, table_checks
+from starloom.session import SHUFFLE_PARTITIONS
 
 PURE = {
     "dim_users_latest": music_queries.dim_users_latest,
@@ -72,3 +73,7 @@ def test_engagement_is_a_grouped_aggregate_not_a_window(spark, data_dir):
     # gathered into one window partition.
     text = plan(music_queries.user_engagement(spark, os.path.join(data_dir, "sf0.001")))
     assert "Window" not in text and "partial_count" in text
+
+
+def test_shuffles_start_with_many_partitions_whatever_the_session_has(spark, data_dir):
+    assert f", {SHUFFLE_PARTITIONS}), ENSURE_REQUIREMENTS" in plan(table_checks.duplicate_surplus(spark, os.path.join(data_dir, "sf0.001")))

@@ -73,7 +73,7 @@ def fact_prices_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY)
 def all_prices_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price fact over every feed date (the union of every day's facts)."""
     xw = c.crosswalk(c.printings(_t(spark, base_dir, "printings_feed")), _t(spark, base_dir, "card_catalogue"))
-    return c.prices_fact(c.price_leaves(_t(spark, base_dir, "price_feed"), distinct=False), xw)
+    return c.feed_facts(_t(spark, base_dir, "price_feed"), xw)
 
 
 def stage_cards_by_paths_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,8 +105,7 @@ def top_prices_on_day(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY
 def top_prices_enriched(spark: SparkSession, base_dir: str, online_paper: str = "paper",
                         price_type: str = "retail", k: int = 5) -> DataFrame:
     cat = _t(spark, base_dir, "card_catalogue")
-    leaves = c.price_leaves(_t(spark, base_dir, "price_feed"), distinct=False)
-    fact = c.prices_fact(leaves, c.crosswalk(c.printings(_t(spark, base_dir, "printings_feed")), cat))
+    fact = all_prices_fact(spark, base_dir)
     # The report ends in a DISTINCT over its own columns, so the card rows it needs
     # (id, name, language, set and artist list) can come straight from staging:
     # duplicates collapse there, and the other staged columns are never computed.

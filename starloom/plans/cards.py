@@ -8,12 +8,13 @@ catalogue ids through the printings feed by name, collector number and edition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import cleanse_frame, date_text, hash_key, json_array_get, map_values, normalize_key, signed_int, to_int_rounded, to_json_text
 from starloom.operators.nested import zip_explode
 from starloom.operators.pick import canonical_value
+from starloom.session import SHUFFLE_PARTITIONS
 
 # Currency of each known price store; any other store has no currency.
 STORE_CURRENCY = {"cardmarket": "EUR", "tcgplayer": "USD", "cardkingdom": "USD", "cardhoarder": "USD"}
@@ -40,20 +41,29 @@ def _stores(price_feed: DataFrame) -> DataFrame:
     return channels.select("card_id", "online_paper", F.explode("stores").alias("store", "entries"))
 
 
+def _price_entries(price_feed: DataFrame) -> DataFrame:
+    """Every price type of a store with its entry of the document, as text."""
+    return _stores(price_feed).select("card_id", "online_paper", "store", F.explode("entries").alias("price_type", "body")).where(
+        F.col("price_type") != "currency")
+
+
 def price_leaves(price_feed: DataFrame, distinct: bool = True, only_day: str | None = None) -> DataFrame:
     """One row per distinct price leaf with the store's currency.
 
     The store's own ``currency`` entry is not a leaf; empty objects and ``{}``
     documents give no rows; a JSON null price gives a null price. Callers that
     deduplicate later anyway (the price fact) or only need distinct dates or
-    extremes pass ``distinct=False``, which saves a full shuffle of the largest
-    table. ``only_day`` (``yyyy-MM-dd``) looks up that day's prices instead of
+    extremes pass ``distinct=False``, which saves the shuffle. ``only_day`` (``yyyy-MM-dd``) looks up that day's prices instead of
     listing those of all days.
     """
-    stores = _stores(price_feed)
-    types = stores.select("card_id", "online_paper", "store",
-                          F.explode("entries").alias("price_type", "body")).where(F.col("price_type") != "currency")
-    cards = types.select("card_id", "online_paper", "store", "price_type",
+    entries = _price_entries(price_feed)
+    # Dealt out by card first, equal leaves meet in one task without a shuffle of their own.
+    return _listed(entries.repartition("card_id"), only_day).distinct() if distinct else _listed(entries, only_day)
+
+
+def _listed(entries: DataFrame, only_day: str | None = None) -> DataFrame:
+    """The price leaves of ``_price_entries``."""
+    cards = entries.select("card_id", "online_paper", "store", "price_type",
                          F.explode(F.from_json("body", _PRICE_TYPE_SCHEMA)).alias("card_type", "days"))
     if only_day is None:
         prices = [F.explode("days").alias("day", "price")]
@@ -61,10 +71,9 @@ def price_leaves(price_feed: DataFrame, distinct: bool = True, only_day: str | N
         cards = cards.where(F.map_contains_key("days", F.lit(only_day)))
         prices = [F.lit(only_day).alias("day"), F.try_element_at("days", F.lit(only_day)).alias("price")]
     leaves = cards.select("card_id", "online_paper", "store", "price_type", "card_type", *prices)
-    out = leaves.select("card_id", "online_paper", "store", "price_type", "card_type",
-                        F.to_date("day", "yyyy-MM-dd").alias("dt"), "price",
-                        map_values("store", STORE_CURRENCY).alias("currency"))
-    return out.distinct() if distinct else out
+    return leaves.select("card_id", "online_paper", "store", "price_type", "card_type",
+                         F.to_date("day", "yyyy-MM-dd").alias("dt"), "price",
+                         map_values("store", STORE_CURRENCY).alias("currency"))
 
 
 def store_currencies(price_feed: DataFrame) -> DataFrame:
@@ -99,17 +108,36 @@ def crosswalk(printing_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     return p.join(c, ["_n", "_c", "_e"]).select("uuid", "card_id", "card_lang").distinct()
 
 
+def _price_key() -> Column:
+    return hash_key("card_id", "online_paper", "store", "price_type", "card_type", date_text("dt"))
+
+
+def _under_catalogue_ids(rows: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """``rows`` once for every catalogue card that their price-feed uuid denotes."""
+    j = rows.join(xwalk.select(F.col("uuid").alias("card_id"), F.col("card_id").alias("_cat_id")), "card_id")
+    return j.withColumn("card_id", F.col("_cat_id")).drop("_cat_id")
+
+
 def prices_fact(leaves: DataFrame, xwalk: DataFrame) -> DataFrame:
     """Price leaves under catalogue card ids with the hashed price key; distinct rows.
 
-    The result is deduplicated after the join, so ``leaves`` need not be.
+    The result is deduplicated after the join, so ``leaves`` need not be. The key
+    follows from the other columns, so it is added last and never shuffled.
     """
-    j = leaves.join(xwalk.select(F.col("uuid").alias("card_id"), F.col("card_id").alias("_cat_id")), "card_id")
-    j = j.withColumn("card_id", F.col("_cat_id"))
-    return (j.select(hash_key("card_id", "online_paper", "store", "price_type", "card_type", date_text("dt"))
-                     .alias("prices_id"), "card_id", "online_paper", "store", "price_type", "card_type",
-                     "currency", "dt", "price")
-            .distinct())
+    rows = _under_catalogue_ids(leaves, xwalk).select(*FACT_COLUMNS[1:]).distinct()
+    return rows.select(_price_key().alias("prices_id"), *FACT_COLUMNS[1:])
+
+
+def feed_facts(price_feed: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """``prices_fact`` of the whole feed, for reports over all days.
+
+    The feed's entries are matched and dealt out by card before their days are listed,
+    so shuffles carry each entry once instead of a row for each of its prices, and
+    reports that group or order by card need no further shuffle. Entries grow a lot when
+    listed, so they aren't merged into fewer tasks by their size before.
+    """
+    entries = _under_catalogue_ids(_price_entries(price_feed), xwalk).repartition(SHUFFLE_PARTITIONS, "card_id")
+    return _listed(entries).select(*FACT_COLUMNS[1:]).distinct().select(_price_key().alias("prices_id"), *FACT_COLUMNS[1:])
 
 
 def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed: DataFrame, day: str) -> DataFrame:
@@ -133,9 +161,12 @@ def reconcile_prices(leaves: DataFrame, printing_rows: DataFrame, catalogue: Dat
     traced = leaves.join(known, "card_id", "left").groupBy(*group).agg(
         F.count(F.lit(1)).alias("leaves"), F.count_if(F.col("mapped").isNull()).alias("no_printing"),
         F.count_if(F.col("mapped") == 0).alias("no_card"), F.count_if(F.col("mapped") == 1).alias("mapped"))
-    facts = prices_fact(leaves, xwalk).select(*FACT_COLUMNS, F.lit(1).alias("due"), F.lit(0).alias("held"))
-    both = (facts.unionByName(stored.select(*FACT_COLUMNS, F.lit(0).alias("due"), F.lit(1).alias("held")))
-            .groupBy(*FACT_COLUMNS).agg(F.sum("due").alias("due"), F.sum("held").alias("held")))
+    # A fact's key follows from its other columns, so only a stored key that doesn't is compared.
+    columns = FACT_COLUMNS[1:]
+    facts = _under_catalogue_ids(leaves, xwalk).select(*columns, F.lit(None).cast("string").alias("wrong_key"), F.lit(1).alias("due"), F.lit(0).alias("held"))
+    wrong_key = F.when(~F.col("prices_id").eqNullSafe(_price_key()), F.coalesce("prices_id", F.lit("")))
+    both = (facts.unionByName(stored.select(*columns, wrong_key.alias("wrong_key"), F.lit(0).alias("due"), F.lit(1).alias("held")))
+            .groupBy(*columns, "wrong_key").agg(F.max("due").alias("due"), F.sum("held").alias("held")))
     compared = both.groupBy(*group).agg(F.sum(F.greatest(F.col("due") - F.col("held"), F.lit(0))).alias("missing"),
                                         F.sum(F.greatest(F.col("held") - F.col("due"), F.lit(0))).alias("surplus"))
     counts = ["leaves", "no_printing", "no_card", "mapped", "missing", "surplus"]

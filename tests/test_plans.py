@@ -77,3 +77,9 @@ def test_engagement_is_a_grouped_aggregate_not_a_window(spark, data_dir):
 
 def test_shuffles_start_with_many_partitions_whatever_the_session_has(spark, data_dir):
     assert f", {SHUFFLE_PARTITIONS}), ENSURE_REQUIREMENTS" in plan(table_checks.duplicate_surplus(spark, os.path.join(data_dir, "sf0.001")))
+
+
+def test_reports_over_all_days_list_prices_after_the_last_shuffle(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    above_listing = plan(card_queries.price_arbitrage(spark, base)).split("Generate explode(")[0]
+    assert "Exchange" not in above_listing

@@ -83,3 +83,8 @@ def test_reports_over_all_days_list_prices_after_the_last_shuffle(spark, data_di
     base = os.path.join(data_dir, "sf0.001")
     above_listing = plan(card_queries.price_arbitrage(spark, base)).split("Generate explode(")[0]
     assert "Exchange" not in above_listing
+
+
+def test_the_price_key_is_never_shuffled(spark, data_dir):
+    _, below = plan(card_queries.fact_prices_day(spark, os.path.join(data_dir, "sf0.001"))).split("Exchange", 1)
+    assert "prices_id" not in below

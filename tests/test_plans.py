@@ -88,3 +88,8 @@ def test_reports_over_all_days_list_prices_after_the_last_shuffle(spark, data_di
 def test_the_price_key_is_never_shuffled(spark, data_dir):
     _, below = plan(card_queries.fact_prices_day(spark, os.path.join(data_dir, "sf0.001"))).split("Exchange", 1)
     assert "prices_id" not in below
+
+
+def test_price_moves_shuffle_only_their_ranks_after_listing_prices(spark, data_dir):
+    above_listing = plan(card_queries.price_moves(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
+    assert above_listing.count("Exchange") == 1

@@ -93,3 +93,8 @@ def test_the_price_key_is_never_shuffled(spark, data_dir):
 def test_price_moves_shuffle_only_their_ranks_after_listing_prices(spark, data_dir):
     above_listing = plan(card_queries.price_moves(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
     assert above_listing.count("Exchange") == 1
+
+
+def test_set_values_shuffle_only_their_groups_after_listing_prices(spark, data_dir):
+    above_listing = plan(card_queries.set_price_index(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
+    assert above_listing.count("Exchange hashpartitioning") == 1

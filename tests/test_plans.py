@@ -98,3 +98,8 @@ def test_price_moves_shuffle_only_their_ranks_after_listing_prices(spark, data_d
 def test_set_values_shuffle_only_their_groups_after_listing_prices(spark, data_dir):
     above_listing = plan(card_queries.set_price_index(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
     assert above_listing.count("Exchange hashpartitioning") == 1
+
+
+def test_forecasts_start_from_prices_listed_without_a_further_shuffle(spark, data_dir):
+    above_listing = plan(card_queries.all_prices_fact(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
+    assert "Exchange" not in above_listing

@@ -143,7 +143,7 @@ def load_days(wh: Warehouse, landed_cards: DataFrame, days: list[str], snapshot_
     if not days:
         return
     mark_snapshot(wh, "prices", days, "")
-    wh.replace_partitions(NS, "prices", _fact_for(wh, landed_cards, days), "dt", days)
+    wh.replace_partitions(NS, "prices", _fact_for(wh, landed_cards, days), "dt", days, derived={"prices_id": c.price_key()})
     mark_snapshot(wh, "prices", days, snapshot_date)
 
 

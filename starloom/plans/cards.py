@@ -108,7 +108,8 @@ def crosswalk(printing_rows: DataFrame, catalogue: DataFrame) -> DataFrame:
     return p.join(c, ["_n", "_c", "_e"]).select("uuid", "card_id", "card_lang").distinct()
 
 
-def _price_key() -> Column:
+def price_key() -> Column:
+    """The hashed key of a price fact, from its other columns."""
     return hash_key("card_id", "online_paper", "store", "price_type", "card_type", date_text("dt"))
 
 
@@ -118,14 +119,25 @@ def _under_catalogue_ids(rows: DataFrame, xwalk: DataFrame) -> DataFrame:
     return j.withColumn("card_id", F.col("_cat_id")).drop("_cat_id")
 
 
-def prices_fact(leaves: DataFrame, xwalk: DataFrame) -> DataFrame:
+def _dealt_by_card(rows: DataFrame) -> DataFrame:
+    """``rows`` with all of a card in one task, so equal ones meet there.
+
+    A card's rows follow one another and so are packed much closer in the shuffle than
+    rows dealt out by all their columns. Tasks aren't merged by their packed size.
+    """
+    return rows.repartition(SHUFFLE_PARTITIONS, "card_id")
+
+
+def prices_fact(leaves: DataFrame, xwalk: DataFrame, one_day: bool = False) -> DataFrame:
     """Price leaves under catalogue card ids with the hashed price key; distinct rows.
 
     The result is deduplicated after the join, so ``leaves`` need not be. The key
-    follows from the other columns, so it is added last and never shuffled.
+    follows from the other columns, so it is added last and never shuffled. With
+    ``one_day``, leaves are taken to be few and aren't dealt out by card.
     """
-    rows = _under_catalogue_ids(leaves, xwalk).select(*FACT_COLUMNS[1:]).distinct()
-    return rows.select(_price_key().alias("prices_id"), *FACT_COLUMNS[1:])
+    rows = _under_catalogue_ids(leaves, xwalk).select(*FACT_COLUMNS[1:])
+    rows = (rows if one_day else _dealt_by_card(rows)).distinct()
+    return rows.select(price_key().alias("prices_id"), *FACT_COLUMNS[1:])
 
 
 def feed_facts(price_feed: DataFrame, xwalk: DataFrame) -> DataFrame:
@@ -143,7 +155,7 @@ def feed_facts(price_feed: DataFrame, xwalk: DataFrame) -> DataFrame:
 def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed: DataFrame, day: str) -> DataFrame:
     """One day's prices mapped to catalogue ids, under the hashed key."""
     leaves = price_leaves(price_feed, distinct=False, only_day=day)
-    return prices_fact(leaves, crosswalk(printings(printings_feed), catalogue))
+    return prices_fact(leaves, crosswalk(printings(printings_feed), catalogue), one_day=True)
 
 
 def reconcile_prices(leaves: DataFrame, printing_rows: DataFrame, catalogue: DataFrame, stored: DataFrame) -> DataFrame:

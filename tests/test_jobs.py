@@ -133,6 +133,14 @@ def test_replaced_partitions(spark, scratch):
     assert stored() == [(6, "c")]
 
 
+def test_columns_that_follow_from_others_are_made_where_rows_are_written(spark, scratch):
+    wh = _wh(spark, scratch)
+    wh.create_table("cards", "days", "n bigint, twice bigint, day string", partition_by=["day"])
+    rows = spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], "n bigint, twice bigint, day string")
+    wh.replace_partitions("cards", "days", rows, derived={"twice": F.col("n") * 2})
+    assert sorted(tuple(r) for r in wh.read("cards", "days").collect()) == [(1, 2, "a"), (2, 4, "b")]
+
+
 def test_buckets_get_few_files(spark, scratch):
     wh = _wh(spark, scratch)
     wh.replace("music", "users", spark.range(0, 5000, 1, 7), bucket_by=["id"], sort_by=["id"], buckets=4)

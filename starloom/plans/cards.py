@@ -176,8 +176,8 @@ def reconcile_prices(leaves: DataFrame, printing_rows: DataFrame, catalogue: Dat
     # A fact's key follows from its other columns, so only a stored key that doesn't is compared.
     columns = FACT_COLUMNS[1:]
     facts = _under_catalogue_ids(leaves, xwalk).select(*columns, F.lit(None).cast("string").alias("wrong_key"), F.lit(1).alias("due"), F.lit(0).alias("held"))
-    wrong_key = F.when(~F.col("prices_id").eqNullSafe(_price_key()), F.coalesce("prices_id", F.lit("")))
-    both = (facts.unionByName(stored.select(*columns, wrong_key.alias("wrong_key"), F.lit(0).alias("due"), F.lit(1).alias("held")))
+    wrong_key = F.when(~F.col("prices_id").eqNullSafe(price_key()), F.coalesce("prices_id", F.lit("")))
+    both = (_dealt_by_card(facts.unionByName(stored.select(*columns, wrong_key.alias("wrong_key"), F.lit(0).alias("due"), F.lit(1).alias("held"))))
             .groupBy(*columns, "wrong_key").agg(F.max("due").alias("due"), F.sum("held").alias("held")))
     compared = both.groupBy(*group).agg(F.sum(F.greatest(F.col("due") - F.col("held"), F.lit(0))).alias("missing"),
                                         F.sum(F.greatest(F.col("held") - F.col("due"), F.lit(0))).alias("surplus"))

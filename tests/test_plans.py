@@ -1,10 +1,11 @@
 """Physical plans: no Python UDFs, no nested-loop or cartesian joins, filters reach the scan."""
 
 import os
+import re
 
 import pytest
 
-from starloom.plans import card_queries, music_queries, music_runs, session_queries, table_checks
+from starloom.plans import card_queries, cards, music_queries, music_runs, session_queries, table_checks
 from starloom.session import SHUFFLE_PARTITIONS
 
 PURE = {
@@ -103,3 +104,12 @@ def test_set_values_shuffle_only_their_groups_after_listing_prices(spark, data_d
 def test_forecasts_start_from_prices_listed_without_a_further_shuffle(spark, data_dir):
     above_listing = plan(card_queries.all_prices_fact(spark, os.path.join(data_dir, "sf0.001"))).split("Generate explode(")[0]
     assert "Exchange" not in above_listing
+
+
+def test_prices_of_all_days_are_shuffled_by_card_only(spark, data_dir):
+    feed, prints, cat = [card_queries._t(spark, os.path.join(data_dir, "sf0.001"), t) for t in ("price_feed", "printings_feed", "card_catalogue")]
+    xwalk = cards.crosswalk(cards.printings(prints), cat)
+    fact = cards.prices_fact(cards.price_leaves(feed, distinct=False), xwalk)
+    report = cards.reconcile_prices(cards.price_leaves(feed, distinct=False), cards.printings(prints), cat, fact)
+    for text in (plan(fact), plan(report)):
+        assert not re.search(r"hashpartitioning\(\w+#\d+, online_paper#\d+, store#\d+, price_type", text)

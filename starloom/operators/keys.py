@@ -27,9 +27,8 @@ def sequence_key(df: DataFrame, order: Sequence[str | Column], name: str, start:
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = df.repartitionByRange(*[partitions] * bool(partitions), *order_cols).sortWithinPartitions(*order_cols)
     tagged = (ranged.withColumn("_seq_part", F.spark_partition_id())
               .withColumn("_seq_pos", F.monotonically_increasing_id()
                           - F.spark_partition_id().cast("bigint") * F.lit(_PARTITION_SHIFT))
@@ -59,9 +58,8 @@ def adjacent_values(df: DataFrame, key: str, order: Sequence[str], columns: Sequ
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key)] + [F.col(c) for c in order]
-    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    ranged = (df.repartitionByRange(*[partitions] * bool(partitions), *sort).sortWithinPartitions(*sort)
               .withColumn("_adj_part", F.spark_partition_id())
               .checkpoint(eager=True))
     fetch = F.lag if direction == "prev" else F.lead

@@ -135,6 +135,17 @@ def test_zip_explode_pairs_ids_with_names(spark):
     assert got == [("a", "P"), ("b", "Q"), ("c", "R"), ("x", "Ann"), ("y", "")]
 
 
+def test_numbering_uses_more_tasks_for_more_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for key, value in (("initialPartitionNum", "50"), ("minPartitionSize", "1b"), ("parallelismFirst", "false")):
+        session.conf.set("spark.sql.adaptive.coalescePartitions." + key, value)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    numbered = sequence_key(session.range(20_000), ["id"], "n")
+    assert numbered.where("n != id + 1").isEmpty()
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_adjacent_values_across_partitions_match_lag_and_lead(spark):
     from starloom.operators.keys import adjacent_values
 

@@ -19,6 +19,9 @@ from starloom.session import SHUFFLE_PARTITIONS
 # Currency of each known price store; any other store has no currency.
 STORE_CURRENCY = {"cardmarket": "EUR", "tcgplayer": "USD", "cardkingdom": "USD", "cardhoarder": "USD"}
 
+# Price documents whose listed prices one task of a report over all days holds.
+CARDS_PER_TASK = 1000
+
 # Price documents: channel -> store -> {currency, price_type -> card_type -> date -> price}.
 # The store level mixes a text entry with objects, so it is read as text values
 # and each price_type object is parsed on its own.
@@ -146,10 +149,12 @@ def feed_facts(price_feed: DataFrame, xwalk: DataFrame) -> DataFrame:
     The feed's entries are matched and dealt out by card before their days are listed,
     so shuffles carry each entry once instead of a row for each of its prices, and
     reports that group or order by card need no further shuffle. Entries grow a lot when
-    listed, so they aren't merged into fewer tasks by their size before.
+    listed, so they aren't merged into fewer tasks by their size before, and a larger
+    feed gets more tasks.
     """
-    entries = _under_catalogue_ids(_price_entries(price_feed), xwalk).repartition(SHUFFLE_PARTITIONS, "card_id")
-    return _listed(entries).select(*FACT_COLUMNS[1:]).distinct().select(_price_key().alias("prices_id"), *FACT_COLUMNS[1:])
+    tasks = max(SHUFFLE_PARTITIONS, int(price_feed.count() // CARDS_PER_TASK))
+    entries = _under_catalogue_ids(_price_entries(price_feed), xwalk).repartition(tasks, "card_id")
+    return _listed(entries).select(*FACT_COLUMNS[1:]).distinct().select(price_key().alias("prices_id"), *FACT_COLUMNS[1:])
 
 
 def fact_prices_day(catalogue: DataFrame, printings_feed: DataFrame, price_feed: DataFrame, day: str) -> DataFrame:

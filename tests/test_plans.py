@@ -113,3 +113,10 @@ def test_prices_of_all_days_are_shuffled_by_card_only(spark, data_dir):
     report = cards.reconcile_prices(cards.price_leaves(feed, distinct=False), cards.printings(prints), cat, fact)
     for text in (plan(fact), plan(report)):
         assert not re.search(r"hashpartitioning\(\w+#\d+, online_paper#\d+, store#\d+, price_type", text)
+
+
+def test_reports_over_all_days_get_more_tasks_for_a_larger_feed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(cards, "CARDS_PER_TASK", 0.01)
+    base = os.path.join(data_dir, "sf0.001")
+    tasks = int(card_queries._t(spark, base, "price_feed").count() // 0.01)
+    assert tasks > SHUFFLE_PARTITIONS and f", {tasks}), REPARTITION_BY_NUM" in plan(card_queries.price_moves(spark, base))

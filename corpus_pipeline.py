@@ -21,7 +21,7 @@ from starloom.llm.exact_dups import exact_duplicates, halves
 from starloom.llm.near_dups import near_duplicates
 from starloom.llm.pieces import decode_pieces, encode_pieces
 from starloom.llm.toxicity import judge_toxicity
-from starloom.session import checkpoint_dir, join_path
+from starloom.session import bound_text_batches, checkpoint_dir, join_path
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -44,6 +44,7 @@ def _kept(docs: DataFrame, rejects: Callable[[DataFrame], DataFrame]) -> DataFra
     The rejected ids are written first, so that Spark knows their size when it plans the
     join: few are sent to all tasks, and the texts needn't be shuffled.
     """
+    bound_text_batches(docs.sparkSession)
     rows = _numbered(docs)
     path = join_path(checkpoint_dir(docs.sparkSession), f"rejected-{uuid.uuid4().hex}")
     rejects(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row")).write.parquet(path)
@@ -74,6 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id, ids, text``: SentencePiece ids and the text decoded from them."""
+    bound_text_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return decode_pieces(encode_pieces(docs, model), model)
 

@@ -24,6 +24,8 @@ from starloom.llm import text as tx
 SPACE = "▁"
 # Words and pairs a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+# Ids that are decoded at once; each takes about a hundred bytes of memory meanwhile.
+SLICE_IDS = 1 << 18
 
 
 class Pieces:
@@ -121,7 +123,7 @@ class Encoder:
             start = end + 1 - length
             before = last[start]
             if before is not None:
-                pair = (before, token)
+                pair = before << 32 | token
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = self.pieces.fits(self.pieces.text[before], self.pieces.text[token])
@@ -148,14 +150,14 @@ class Encoder:
             self.words.clear()
         if len(self.pairs) > 2 * REMEMBERED:
             self.pairs.clear()
-        text = SPACE + text.replace(" ", SPACE)
         if not self.pieces.by_word:
-            return self._word(text)
+            return self._word(SPACE + text.replace(" ", SPACE))
         words, out = self.words, []
-        for word in re.findall(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*", text):
+        # Both kinds of space mean the same; with the plain one, most words take half the memory.
+        for word in re.findall(" +[^ \n]*|\n[^ \n]*", " " + text.replace(SPACE, " ")):
             ids = words.get(word)
             if ids is None:
-                ids = self._word(word)
+                ids = self._word(word.replace(" ", SPACE))
                 if len(word) < 40:
                     words[word] = ids
             out.append(ids)
@@ -188,6 +190,16 @@ def _runs(column: pa.Array):
     return [(first, end) for first, end, _, _ in tx.text_slices(column, 4 << 20)]
 
 
+def id_slices(lists: pa.ListArray, limit: int = SLICE_IDS):
+    """Yield ``(first row, end row, ends of the rows' ids)`` for runs of rows of at most ``limit`` ids, or one longer row."""
+    ends = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)))
+    first = 0
+    while first < len(lists):
+        end = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
+        yield first, end, ends[first + 1 : end + 1] - ends[first]
+        first = end
+
+
 class Decoder:
     """Bytes of every id, side by side."""
 
@@ -227,12 +239,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches):
         for batch in batches:
             lists = batch.column("ids")
-            for first in range(0, len(lists), 500):
-                part = lists[first : first + 500]
-                ends = np.cumsum(part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            for first, end, ends in id_slices(lists):
+                part = lists[first:end]
                 texts = decoder.value.decode(part.flatten().to_numpy(zero_copy_only=False), ends)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first : first + 500], part, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                    [batch.column("doc_id")[first:end], part, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 

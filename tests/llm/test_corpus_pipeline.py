@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, source string, text string"
@@ -39,3 +42,10 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id string, text string")):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_whole_texts_reach_python_in_small_batches(spark, tmp_path):
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text")).coalesce(1)
+    corpus_pipeline.encode(spark, docs, str(tmp_path))
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) <= 1000

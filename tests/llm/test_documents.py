@@ -227,6 +227,12 @@ def test_sentencepiece_ids_and_text(docs, empty):
         assert np.frombuffer(encoder.encode(text), "<i4").tolist() == library.encode(text), text
 
 
+def test_ids_are_decoded_in_slices_of_bounded_size():
+    lists = pa.array([[1] * 5, [1] * 5, None, [1] * 30, [2], []], pa.list_(pa.int32()))
+    found = [(first, end, ends.tolist()) for first, end, ends in pieces.id_slices(lists, 10)]
+    assert found == [(0, 3, [5, 10, 10]), (3, 4, [30]), (4, 6, [1, 1])]
+
+
 def test_token_files(spark, docs, scratch):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(docs, file, scratch + "/tokens")

@@ -40,12 +40,18 @@ def _filled(column: Column) -> Column:
     return F.nullif(F.trim(column), F.lit(""))
 
 
+def _parsed_once(value: Column) -> Column:
+    """A parsed line as a row generated from it. Spark moves a filter on a plain column's
+    fields below it, where each line is parsed again for every field in the condition."""
+    return F.explode_outer(F.array(value))
+
+
 def parse_cards(lines: DataFrame, schema: StructType) -> DataFrame:
     """JSON lines as catalogue rows, each field read by its path, with ``bad`` and the ``value`` itself.
 
     A record is bad if it is no JSON object, or if its release date or a modifier can't be read.
     """
-    parsed = lines.select("value", F.try_parse_json("value").alias("doc"))
+    parsed = lines.select("value", _parsed_once(F.try_parse_json("value")).alias("doc"))
     is_object = F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
     fields = [F.try_variant_get("doc", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields]
     rows = parsed.select("value", is_object.alias("is_object"), *fields)
@@ -58,7 +64,7 @@ def _parse_csv(lines: DataFrame, names: list[str]) -> DataFrame:
     """CSV lines as text columns, headers left out; ``bad`` are those with other than ``names`` fields."""
     schema = ", ".join(f"`{n}` string" for n in [*names, "_corrupt"])
     row = F.from_csv("value", F.lit(schema), {"escape": '"', "columnNameOfCorruptRecord": "_corrupt"})
-    rows = lines.where(F.col("value") != ",".join(names)).select("value", row.alias("r"))
+    rows = lines.where(F.col("value") != ",".join(names)).select("value", _parsed_once(row).alias("r"))
     bad = F.col("r").isNull() | F.col("r._corrupt").isNotNull() | (F.col("value") == "")
     return rows.select("value", *[F.nullif(F.col(f"r.{n}"), F.lit("")).alias(n) for n in names], bad.alias("bad"))
 

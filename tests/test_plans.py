@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starloom.plans import card_queries, cards, music_queries, music_runs, session_queries, table_checks
+from starloom.plans import card_feeds, card_queries, cards, music_queries, music_runs, session_queries, table_checks
 from starloom.session import SHUFFLE_PARTITIONS
 
 PURE = {
@@ -120,3 +120,10 @@ def test_reports_over_all_days_get_more_tasks_for_a_larger_feed(spark, data_dir,
     base = os.path.join(data_dir, "sf0.001")
     tasks = int(card_queries._t(spark, base, "price_feed").count() // 0.01)
     assert tasks > SHUFFLE_PARTITIONS and f", {tasks}), REPARTITION_BY_NUM" in plan(card_queries.price_moves(spark, base))
+
+
+def test_good_landed_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("x",)], "value string")
+    schema = spark.createDataFrame([], "id string, released_at string, life_modifier string, hand_modifier string").schema
+    assert plan(card_feeds.parse_prices(lines).where("not bad")).count("from_csv(") == 1
+    assert len(re.findall(r"parse_?json\(", plan(card_feeds.parse_cards(lines, schema).where("not bad")), re.I)) == 1

@@ -18,8 +18,13 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_blanks(c: Column | str) -> Column:
-    """Empty or whitespace-only text becomes null; trailing white space is removed."""
-    return F.nullif(F.rtrim(_col(c), F.lit(TRAILING_WHITESPACE)), F.lit(""))
+    """Empty or whitespace-only text becomes null; trailing white space is removed.
+
+    Trimming a set of characters is slow, so only text whose last byte may be white space is trimmed.
+    """
+    c = _col(c)
+    last = F.substring(c.cast("binary"), -1, 1)
+    return F.when(last > F.lit(bytearray(b" ")), c).otherwise(F.nullif(F.rtrim(c, F.lit(TRAILING_WHITESPACE)), F.lit("")))
 
 
 def repair_text(c: Column | str) -> Column:
@@ -34,7 +39,7 @@ def fit_to_bytes(c: Column | str, width: int = DEFAULT_TEXT_WIDTH) -> Column:
     moves back to that character's first byte, at most three bytes back.
     """
     c = _col(c)
-    b = F.encode(c, "UTF-8")
+    b = c.cast("binary")
     lo, hi = F.lit(bytearray(b"\x80")), F.lit(bytearray(b"\xbf"))
 
     def cont(pos: int) -> Column:

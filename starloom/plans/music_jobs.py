@@ -234,6 +234,12 @@ def build_star_hourly(wh: Warehouse, catalogue: DataFrame, play_log: DataFrame,
 
 
 # ----------------------------------------------------------------------------- erasure
+def without_users(df: DataFrame, user_ids: Sequence[int]) -> DataFrame:
+    """Rows of all others than ``user_ids``, logged-out ones included. The ids go to every task, so no row is shuffled."""
+    erased = df.sparkSession.createDataFrame([(u,) for u in set(user_ids)], "user_id bigint")
+    return df.join(F.broadcast(erased), "user_id", "left_anti").select(*df.columns)
+
+
 def forget_users(wh: Warehouse, user_ids: Sequence[int]) -> DataFrame:
     """Erase users from the hourly star; returns the rows removed from and kept in each table.
 
@@ -242,8 +248,7 @@ def forget_users(wh: Warehouse, user_ids: Sequence[int]) -> DataFrame:
     is cleared too, also where an earlier erasure stopped short of that. Times at which
     only erased plays started go with them. Logged-out rows stay.
     """
-    erased = wh.spark.createDataFrame([(u,) for u in set(user_ids)], "user_id bigint")
-    without = lambda df: df.join(erased, "user_id", "left_anti").select(*df.columns)
+    without = lambda df: without_users(df, user_ids)
     stored = lambda table: wh.read(NS, table)
     kept = {
         "songplays": ("songplays_hashed", without),

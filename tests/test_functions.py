@@ -52,6 +52,11 @@ def test_clean_blanks(spark):
     assert [r.x for r in df.select(clean_blanks("v").alias("x")).collect()] == [None, None, " a", "b", None]
 
 
+def test_clean_blanks_trims_only_white_space_at_the_end(spark):
+    df = spark.createDataFrame([("é\t \n",), ("é",), ("a b",), ("a\u00a0",), ("a\x00",), ("\v\f\r",), (" 😀 ",)], "v string")
+    assert [r.x for r in df.select(clean_blanks("v").alias("x")).collect()] == ["é", "é", "a b", "a\u00a0", "a\x00", None, " 😀"]
+
+
 def test_fit_to_bytes_never_splits_a_character(spark):
     df = spark.createDataFrame([("aé",), ("ab",), ("a€b",), ("😀x",), (None,)], "v string")
     assert [r.x for r in df.select(fit_to_bytes("v", 2).alias("x")).collect()] == ["a", "ab", "a", "", None]

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starloom.plans import card_feeds, card_queries, cards, music_queries, music_runs, session_queries, table_checks
+from starloom.plans import card_feeds, card_queries, cards, music_jobs, music_queries, music_runs, session_queries, table_checks
 from starloom.session import SHUFFLE_PARTITIONS
 
 PURE = {
@@ -127,3 +127,10 @@ def test_good_landed_lines_are_parsed_once(spark):
     schema = spark.createDataFrame([], "id string, released_at string, life_modifier string, hand_modifier string").schema
     assert plan(card_feeds.parse_prices(lines).where("not bad")).count("from_csv(") == 1
     assert len(re.findall(r"parse_?json\(", plan(card_feeds.parse_cards(lines, schema).where("not bad")), re.I)) == 1
+
+
+def test_erasing_users_shuffles_no_rows(spark):
+    rows = spark.createDataFrame([(1,), (2,), (None,)], "user_id bigint")
+    kept = music_jobs.without_users(rows, [1, 7])
+    assert "hashpartitioning" not in plan(kept)
+    assert {r.user_id for r in kept.collect()} == {2, None}
